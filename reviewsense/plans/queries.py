@@ -10,10 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewsense import config as C
+from reviewsense.operators import evaluation, sampling
 from reviewsense.operators import lexicon as lex
 from reviewsense.operators import profiles
 from reviewsense.operators import reviews as rv
-from reviewsense.plans import inputs
+from reviewsense.plans import inputs, jobs
+from reviewsense.session import new_work_dir
+from reviewsense.sources import (
+    read_lexicon_tsv,
+    read_reviews_json,
+    write_lexicon_tsv,
+    write_reviews_json,
+)
 
 
 # -- lexicon -------------------------------------------------------------------
@@ -114,3 +123,125 @@ def business_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Stored reviews per sentiment class."""
     return inputs.review_table(spark, folder).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+
+
+# -- sources, sinks and the keyed table ---------------------------------------------
+def scan_reviews_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Export reviews as JSON lines and read them back with the fixed schema."""
+    path = new_work_dir(spark, "reviews-json")
+    write_reviews_json(inputs.raw_reviews(spark, folder), path)
+    return read_reviews_json(spark, path)
+
+
+def scan_lexicon_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the lexicon as a TSV file and read it back with line numbers."""
+    path = new_work_dir(spark, "lexicon-tsv")
+    write_lexicon_tsv(inputs.lexicon(spark, folder), path)
+    return read_lexicon_tsv(spark, path)
+
+
+def store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the review table to a new location and read it back."""
+    table = jobs.review_table(spark, new_work_dir(spark, "review-table"))
+    table.create_if_absent()
+    table.merge(inputs.review_table(spark, folder), tag="store")
+    return table.read()
+
+
+def upsert_review_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the review dump, merge the later delivery, return the merged table."""
+    path = new_work_dir(spark, "review-table")
+    lexicon = inputs.lexicon(spark, folder)
+    jobs.ingest_reviews(spark, inputs.raw_reviews(spark, folder), lexicon, path)
+    result = jobs.upsert_review_updates(spark, inputs.review_updates(spark, folder), lexicon, path)
+    return result.table.read()
+
+
+def rerun_ingest_idempotent(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest stopped before its commit, then run in full twice; return the table.
+
+    The stopped run leaves written but uncommitted data, which readers and
+    later runs ignore; the full runs upsert, so repeating them changes nothing.
+    """
+    path = new_work_dir(spark, "review-table")
+    raw, lexicon = inputs.raw_reviews(spark, folder), inputs.lexicon(spark, folder)
+    table = jobs.review_table(spark, path)
+    table.create_if_absent()
+    table.write_version(inputs.review_table(spark, folder), tag="ingest", commit=False)
+    jobs.ingest_reviews(spark, raw, lexicon, path)
+    jobs.ingest_reviews(spark, raw, lexicon, path)
+    return table.read()
+
+
+# -- balance, weights, sampling and splits --------------------------------------------
+def balance_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Oversampling target and per-class fractions of the stored reviews."""
+    return sampling.balance_plan(inputs.review_table(spark, folder))
+
+
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Inverse-frequency class weights of the stored reviews."""
+    return sampling.class_weights(inputs.review_table(spark, folder))
+
+
+def sample_with_replacement(
+    spark: SparkSession, folder: str, fraction: float = 2.5, seed: int = 12345
+) -> DataFrame:
+    """A Poisson sample with replacement of the stored reviews."""
+    return sampling.sample_with_replacement(inputs.review_table(spark, folder), fraction, seed)
+
+
+def balance_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored reviews with minority classes oversampled at random."""
+    return sampling.balance_classes(inputs.review_table(spark, folder)).select(
+        *C.REVIEW_TABLE_COLUMNS
+    )
+
+
+def oversample_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeatable per-review copy numbers that balance the classes."""
+    return sampling.oversample_keyed(inputs.review_table(spark, folder)).select(
+        *C.REVIEW_KEY, "copy", "label"
+    )
+
+
+def split_random(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded random 80/20 split of the stored reviews."""
+    return sampling.split_random(inputs.review_table(spark, folder)).select(*C.REVIEW_KEY, "is_test")
+
+
+def split_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeatable 80/20 split by a salted hash of the review id."""
+    return sampling.split_keyed(inputs.review_table(spark, folder)).select(*C.REVIEW_KEY, "is_test")
+
+
+def cv_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Three repeatable cross-validation folds of the training reviews."""
+    train = sampling.split_keyed(inputs.review_table(spark, folder)).where(~F.col("is_test"))
+    return sampling.add_folds(train).select(*C.REVIEW_KEY, "fold")
+
+
+def leakage_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Test reviews whose exact text or id also occurs in training."""
+    return sampling.leakage(sampling.split_keyed(inputs.review_table(spark, folder)))
+
+
+# -- evaluation ------------------------------------------------------------------------
+def _rule_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.rule_prediction(inputs.review_table(spark, folder))
+
+
+def eval_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and weighted F1 of the lexicon rule against the stored labels."""
+    return evaluation.eval_metrics(_rule_predictions(spark, folder))
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine-cell confusion matrix of the lexicon rule against the stored labels."""
+    return evaluation.confusion_matrix(_rule_predictions(spark, folder))
+
+
+def publish_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the lexicon rule's accuracy would pass the publish gate."""
+    metrics = evaluation.eval_metrics(_rule_predictions(spark, folder))
+    return metrics.select("accuracy", evaluation.passes_gate("accuracy").alias("passes"))
