@@ -44,52 +44,118 @@ _PARSE_DATE = r"""CASE WHEN length({d}) = 19 AND regexp_full_match({d},
 
 _STORED_STARS = "CASE WHEN NOT isnan({s}) THEN CAST(trunc({s}) AS BIGINT) END"
 
-# Distinct review ids with lexicon counts over a text column.
-_COUNTS = r"""
-counted AS (
-    SELECT r.review_id,
+# Lexicon counts per distinct text of a relation (null text counts nothing).
+def _text_counts(name: str, source: str) -> str:
+    return (
+        name
+        + r""" AS (
+    SELECT t.text,
            count_if(w.word_class = 1.0) AS positive_word_counts,
            count_if(w.word_class = 0.0) AS negative_word_counts,
            count_if(w.word_class = 2.0) AS neutral_word_counts
-    FROM (SELECT review_id, unnest(""" + _TOKENS.format(col="text") + r""") AS token
-          FROM (SELECT DISTINCT review_id, text FROM reviews)) r
-    JOIN word_classes w ON r.token = w.word
-    GROUP BY r.review_id
-),
+    FROM (SELECT text, unnest("""
+        + _TOKENS.format(col="text")
+        + r""") AS token FROM (SELECT DISTINCT text FROM """
+        + source
+        + r""" WHERE text IS NOT NULL)) t
+    JOIN word_classes w ON t.token = w.word
+    GROUP BY t.text
+)"""
+    )
+
+
+_COUNTS = (
+    _text_counts("review_text_counts", "reviews")
+    + r""",
 review_counts AS (
     SELECT d.review_id,
            coalesce(c.positive_word_counts, 0) AS positive_word_counts,
            coalesce(c.negative_word_counts, 0) AS negative_word_counts,
            coalesce(c.neutral_word_counts, 0) AS neutral_word_counts
-    FROM (SELECT DISTINCT review_id FROM reviews) d LEFT JOIN counted c USING (review_id)
+    FROM (SELECT DISTINCT review_id, text FROM reviews) d
+    LEFT JOIN review_text_counts c ON d.text = c.text
 )"""
+)
+
+
+def _prepared(source: str, extra: str = "") -> str:
+    """Labelled rows of ``source`` with parsed key, in review-table shape."""
+    return (
+        "SELECT DISTINCT r.review_id, r.text AS body, "
+        + _STAR_LABEL.format(s="r.stars")
+        + " AS label, r.user_id, "
+        + _STORED_STARS.format(s="r.stars")
+        + " AS stars, "
+        + _PARSE_DATE.format(d="r.date")
+        + " AS date, r.business_id"
+        + extra
+        + " FROM "
+        + source
+        + " r WHERE "
+        + _STAR_LABEL.format(s="r.stars")
+        + " IS NOT NULL AND "
+        + _PARSE_DATE.format(d="r.date")
+        + " IS NOT NULL"
+    )
+
+
+_TABLE_COLUMNS = (
+    "review_id, body, label, user_id, stars, date, business_id, "
+    "neutral_word_counts, positive_word_counts, negative_word_counts"
+)
 
-# Rows of the keyed review table.
 _REVIEW_TABLE = (
     _WORD_CLASSES
     + ","
-    + _COUNTS
+    + _text_counts("review_text_counts", "reviews")
     + r""",
 review_table AS (
-    SELECT DISTINCT r.review_id, r.text AS body, """
-    + _STAR_LABEL.format(s="r.stars")
-    + """ AS label,
-           r.user_id, """
-    + _STORED_STARS.format(s="r.stars")
-    + """ AS stars,
-           """
-    + _PARSE_DATE.format(d="r.date")
-    + """ AS date,
-           r.business_id, c.neutral_word_counts, c.positive_word_counts, c.negative_word_counts
-    FROM reviews r JOIN review_counts c USING (review_id)
-    WHERE """
-    + _STAR_LABEL.format(s="r.stars")
-    + " IS NOT NULL AND "
-    + _PARSE_DATE.format(d="r.date")
-    + """ IS NOT NULL
+    SELECT p.*, coalesce(c.neutral_word_counts, 0) AS neutral_word_counts,
+           coalesce(c.positive_word_counts, 0) AS positive_word_counts,
+           coalesce(c.negative_word_counts, 0) AS negative_word_counts
+    FROM ("""
+    + _prepared("reviews")
+    + r""") p LEFT JOIN review_text_counts c ON p.body = c.text
 )"""
 )
 
+# The table after merging the update delivery.
+_MERGED_TABLE = (
+    _REVIEW_TABLE
+    + ","
+    + _text_counts("update_text_counts", "review_updates")
+    + r""",
+latest_updates AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY review_id, date, business_id
+                                     ORDER BY received_at DESC) AS rn
+        FROM ("""
+    + _prepared("review_updates", ", r.received_at")
+    + r"""))
+    WHERE rn = 1
+),
+update_rows AS (
+    SELECT u.* EXCLUDE (received_at), coalesce(c.neutral_word_counts, 0) AS neutral_word_counts,
+           coalesce(c.positive_word_counts, 0) AS positive_word_counts,
+           coalesce(c.negative_word_counts, 0) AS negative_word_counts
+    FROM latest_updates u LEFT JOIN update_text_counts c ON u.body = c.text
+),
+merged_table AS (
+    SELECT """
+    + _TABLE_COLUMNS
+    + r""" FROM review_table t
+    WHERE NOT EXISTS (SELECT 1 FROM update_rows u WHERE u.review_id = t.review_id
+                      AND u.date = t.date AND u.business_id = t.business_id)
+    UNION ALL
+    SELECT """
+    + _TABLE_COLUMNS
+    + r""" FROM update_rows
+)"""
+)
+
+# Keyed split side and fold of each table row.
+_UNIT = "(('0x' || substr(md5('{salt}' || {key}), 1, 8))::BIGINT / 4294967296.0)"
+
 # Queries ----------------------------------------------------------------------
 
 LEXICON_CLASSES_SQL = "WITH " + _WORD_CLASSES + " SELECT word, word_class, line_no FROM word_classes"
@@ -235,3 +301,122 @@ BUSINESS_SENTIMENT_PROFILE_SQL = (
        sum(negative_word_counts) AS negative_words, sum(neutral_word_counts) AS neutral_words
 FROM review_table GROUP BY business_id"""
 )
+
+INGEST_REVIEWS_SQL = "WITH " + _REVIEW_TABLE + " SELECT " + _TABLE_COLUMNS + " FROM review_table"
+STORE_ROUNDTRIP_SQL = INGEST_REVIEWS_SQL
+RERUN_INGEST_IDEMPOTENT_SQL = INGEST_REVIEWS_SQL
+
+UPSERT_REVIEW_UPDATES_SQL = "WITH " + _MERGED_TABLE + " SELECT * FROM merged_table"
+
+SCAN_REVIEWS_JSON_SQL = "SELECT review_id, user_id, business_id, stars, text, date FROM reviews"
+
+SCAN_LEXICON_TSV_SQL = """
+SELECT line_no, nullif(word, '') AS word, nullif(polarity, '') AS polarity,
+       nullif(std_dev, '') AS std_dev, nullif(scores_raw, '') AS scores_raw
+FROM lexicon"""
+
+_BALANCE = r""",
+counts AS (SELECT label, count(*) AS n FROM review_table GROUP BY label),
+plan AS (
+    SELECT label, n, CAST(floor(0.8 * (SELECT max(n) FROM counts)) AS BIGINT) AS target FROM counts
+),
+fractions AS (
+    SELECT label, n, target, CASE WHEN n < target THEN target / n ELSE 1.0 END AS fraction FROM plan
+)"""
+
+BALANCE_PLAN_SQL = "WITH " + _REVIEW_TABLE + _BALANCE + " SELECT * FROM fractions"
+
+CLASS_WEIGHTS_SQL = (
+    "WITH "
+    + _REVIEW_TABLE
+    + """, counts AS (SELECT label, count(*) AS n FROM review_table GROUP BY label)
+SELECT label, n, (SELECT sum(n) FROM counts) / (n + 0.000001) AS weight FROM counts"""
+)
+
+OVERSAMPLE_KEYED_SQL = (
+    "WITH "
+    + _REVIEW_TABLE
+    + _BALANCE
+    + """,
+copies AS (
+    SELECT t.review_id, t.date, t.business_id, t.label,
+           CAST(floor(f.fraction) + CASE WHEN """
+    + _UNIT.format(salt="copy:", key="t.review_id")
+    + """ < f.fraction - floor(f.fraction) THEN 1 ELSE 0 END AS INTEGER) AS copies
+    FROM review_table t JOIN fractions f USING (label)
+)
+SELECT review_id, date, business_id, CAST(unnest(range(1, copies + 1)) AS INTEGER) AS copy, label
+FROM copies"""
+)
+
+SPLIT_KEYED_SQL = (
+    "WITH "
+    + _REVIEW_TABLE
+    + " SELECT review_id, date, business_id, "
+    + _UNIT.format(salt="12345:", key="review_id")
+    + " >= 0.8 AS is_test FROM review_table"
+)
+
+CV_FOLDS_SQL = (
+    "WITH "
+    + _REVIEW_TABLE
+    + " SELECT review_id, date, business_id, CAST(floor(3 * "
+    + _UNIT.format(salt="fold:", key="review_id")
+    + ") AS INTEGER) AS fold FROM review_table WHERE "
+    + _UNIT.format(salt="12345:", key="review_id")
+    + " < 0.8"
+)
+
+LEAKAGE_CHECK_SQL = (
+    "WITH "
+    + _REVIEW_TABLE
+    + ", sided AS (SELECT *, "
+    + _UNIT.format(salt="12345:", key="review_id")
+    + """ >= 0.8 AS is_test FROM review_table)
+SELECT count(*) AS test_rows,
+       count_if(EXISTS (SELECT 1 FROM sided s WHERE NOT s.is_test AND s.body = t.body)) AS text_in_train,
+       count_if(EXISTS (SELECT 1 FROM sided s WHERE NOT s.is_test AND s.review_id = t.review_id)) AS id_in_train
+FROM sided t WHERE t.is_test"""
+)
+
+_RULE = (
+    _REVIEW_TABLE
+    + """,
+rule AS (
+    SELECT label, CASE WHEN positive_word_counts > negative_word_counts THEN 1.0
+                       WHEN negative_word_counts > positive_word_counts THEN 0.0 ELSE 2.0 END AS prediction
+    FROM review_table
+),
+pairs AS (SELECT label, prediction, count(*) AS n FROM rule GROUP BY ALL),
+per_class AS (
+    SELECT l.label, l.support, l.tp, coalesce(p.predicted, 0) AS predicted
+    FROM (SELECT label, sum(n) AS support, sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS tp
+          FROM pairs GROUP BY label) l
+    LEFT JOIN (SELECT prediction, sum(n) AS predicted FROM pairs GROUP BY prediction) p
+      ON l.label = p.prediction
+),
+scored AS (
+    SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS prec, tp / support AS rec
+    FROM per_class
+),
+metrics AS (
+    SELECT sum(support) AS rows, sum(tp) / sum(support) AS accuracy,
+           sum(CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0 END * support)
+             / sum(support) AS f1
+    FROM scored
+)"""
+)
+
+EVAL_METRICS_SQL = "WITH " + _RULE + " SELECT CAST(rows AS BIGINT) AS rows, accuracy, f1 FROM metrics"
+
+PUBLISH_GATE_SQL = "WITH " + _RULE + " SELECT accuracy, accuracy > 0.9 AS passes FROM metrics"
+
+CONFUSION_MATRIX_SQL = (
+    "WITH "
+    + _RULE
+    + """,
+grid AS (SELECT a.c AS label, b.c AS prediction
+         FROM (VALUES (0.0), (1.0), (2.0)) a(c), (VALUES (0.0), (1.0), (2.0)) b(c))
+SELECT g.label, g.prediction, coalesce(p.n, 0) AS n
+FROM grid g LEFT JOIN pairs p ON g.label = p.label AND g.prediction = p.prediction"""
+)
