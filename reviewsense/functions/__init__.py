@@ -8,7 +8,7 @@ from reviewsense.functions.dates import parse_review_date
 from reviewsense.functions.hashing import unit_hash
 from reviewsense.functions.labels import name_label, star_label, stored_stars
 from reviewsense.functions.polarity import is_decimal, polarity_class, polarity_value
-from reviewsense.functions.text import letter_tokens, strip_white_space, term_histogram
+from reviewsense.functions.text import letter_tokens, strip_white_space, with_term_histogram
 
 __all__ = [
     "is_decimal",
@@ -20,6 +20,6 @@ __all__ = [
     "star_label",
     "stored_stars",
     "strip_white_space",
-    "term_histogram",
+    "with_term_histogram",
     "unit_hash",
 ]

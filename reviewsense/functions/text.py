@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,29 +27,35 @@ def letter_tokens(text: Column | str) -> Column:
     return F.filter(F.split(cleaned, r"\s+"), lambda t: t != F.lit(""))
 
 
-def term_histogram(terms: Column | str) -> Column:
-    """Per-row term counts as ``array<struct<term, count>>``, sorted by term.
+def with_term_histogram(df: DataFrame, terms: str, out: str) -> DataFrame:
+    """Add ``out``: the row's term counts as ``array<struct<term, count>>``, sorted by term.
 
     Sorting the row's terms and measuring the runs keeps the work inside the
     row: no explode-and-regroup shuffle is needed to count terms per row.
+    The sorted array and the run starts are separate projections, so each
+    lambda reads materialised columns; a lambda that re-derived them would
+    redo the sort for every element.
     """
-    sorted_terms = F.array_sort(_col(terms))
-    n = F.size(sorted_terms)
-    # 1-based positions where a run of equal terms starts
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n)
-        & ((i == 1) | (F.element_at(sorted_terms, i) != F.element_at(sorted_terms, i - 1))),
+    sorted_col, starts_col = f"_{out}_sorted", f"_{out}_starts"
+    staged = df.withColumn(sorted_col, F.array_sort(F.col(terms)))
+    s = F.col(sorted_col)
+    n = F.size(s)
+    staged = staged.withColumn(
+        starts_col,
+        F.when(
+            n > 0,
+            F.filter(
+                F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+                lambda i: (i == 1) | (F.element_at(s, i) != F.element_at(s, i - 1)),
+            ),
+        ).otherwise(F.array().cast("array<int>")),
     )
+    starts = F.col(starts_col)
     runs = F.transform(
         starts,
-        lambda s, j: F.struct(
-            F.element_at(sorted_terms, s).alias("term"),
-            (
-                F.coalesce(F.get(starts, j + 1), n + 1) - s
-            ).cast("bigint").alias("count"),
+        lambda start, j: F.struct(
+            F.element_at(s, start).alias("term"),
+            (F.coalesce(F.get(starts, j + 1), n + 1) - start).cast("bigint").alias("count"),
         ),
     )
-    return F.when(n > 0, runs).otherwise(
-        F.array().cast("array<struct<term:string,count:bigint>>")
-    )
+    return staged.withColumn(out, runs).drop(sorted_col, starts_col)

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsense import config as C
-from reviewsense.operators import evaluation, sampling
+from reviewsense.models import classifiers as M
+from reviewsense.models import tuning
+from reviewsense.models.store import save_model
+from reviewsense.operators import evaluation, features, sampling
 from reviewsense.operators import lexicon as lex
 from reviewsense.operators import profiles
 from reviewsense.operators import reviews as rv
-from reviewsense.plans import inputs, jobs
+from reviewsense.plans import inputs, jobs, training
 from reviewsense.session import new_work_dir
 from reviewsense.sources import (
     read_lexicon_tsv,
@@ -245,3 +248,241 @@ def publish_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the lexicon rule's accuracy would pass the publish gate."""
     metrics = evaluation.eval_metrics(_rule_predictions(spark, folder))
     return metrics.select("accuracy", evaluation.passes_gate("accuracy").alias("passes"))
+
+
+# -- text features ---------------------------------------------------------------------------
+def _model_text(spark: SparkSession, folder: str) -> DataFrame:
+    return features.text_features(inputs.review_table(spark, folder))
+
+
+def text_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Model tokens of each stored review body."""
+    return _model_text(spark, folder).select(*C.REVIEW_KEY, "tokens")
+
+
+def text_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Model tokens without English stop words."""
+    return _model_text(spark, folder).select(*C.REVIEW_KEY, "filtered")
+
+
+def text_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    """Word n-grams (n = 1) of the filtered tokens."""
+    return _model_text(spark, folder).select(*C.REVIEW_KEY, "ngrams")
+
+
+def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The model vocabulary of the stored reviews."""
+    return features.vocabulary(_model_text(spark, folder).select("ngrams"))
+
+
+def approx_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The model vocabulary from mergeable bounded-error summaries."""
+    return features.approx_vocabulary(_model_text(spark, folder).select("ngrams"))
+
+
+def _vocab_and_text(spark: SparkSession, folder: str):
+    text = _model_text(spark, folder).select(*C.REVIEW_KEY, "ngrams").persist()
+    vocab = features.vocabulary(text.select("ngrams")).persist()
+    return text, vocab
+
+
+def term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each vocabulary term in each stored review."""
+    text, vocab = _vocab_and_text(spark, folder)
+    return features.term_counts(text, vocab, C.REVIEW_KEY)
+
+
+def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Inverse document frequency of each vocabulary term."""
+    text, vocab = _vocab_and_text(spark, folder)
+    return features.idf_weights(text.count(), vocab)
+
+
+def tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF value of each vocabulary term in each stored review."""
+    text, vocab = _vocab_and_text(spark, folder)
+    counts = features.term_counts(text, vocab, C.REVIEW_KEY)
+    return features.tfidf(counts, features.idf_weights(text.count(), vocab), C.REVIEW_KEY)
+
+
+def assembled_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Sparse model features of each stored review: TF-IDF then the three lexicon counts."""
+    table = inputs.review_table(spark, folder).persist()
+    text = features.text_features(table).select(*C.REVIEW_KEY, "ngrams").persist()
+    vocab = features.vocabulary(text.select("ngrams")).persist()
+    counts = features.term_counts(text, vocab, C.REVIEW_KEY)
+    weights = features.tfidf(counts, features.idf_weights(text.count(), vocab), C.REVIEW_KEY)
+    return features.assembled(table, weights, vocab.count(), C.REVIEW_KEY)
+
+
+def word2vec_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean learned word vector of each stored review's n-grams."""
+    text = _model_text(spark, folder).select(*C.REVIEW_KEY, "ngrams").persist()
+    return features.word2vec_vectors(text).select(*C.REVIEW_KEY, "vector")
+
+
+# -- models ----------------------------------------------------------------------------------
+def _prediction_columns(df: DataFrame) -> DataFrame:
+    return df.select(*C.REVIEW_KEY, "label", "prediction", *M.PROBABILITY_COLUMNS)
+
+
+def _train_logistic(spark: SparkSession, folder: str, weighted: bool = False):
+    table = inputs.review_table(spark, folder)
+    split = training.keyed_split(table)
+    rows = training.training_rows(split.train, weighted=weighted).persist()
+    trained = M.fit_classifier(rows, M.LOGISTIC_REGRESSION, weight_col="classWeight" if weighted else None)
+    return trained.model, split
+
+
+def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Multinomial logistic regression fitted on the training side, test predictions."""
+    model, split = _train_logistic(spark, folder)
+    return _prediction_columns(M.score(model, split.test))
+
+
+def train_logistic_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-weighted logistic regression fitted on the training side, test predictions."""
+    model, split = _train_logistic(spark, folder, weighted=True)
+    return _prediction_columns(M.score(model, split.test))
+
+
+def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest fitted on the training side, test predictions."""
+    split = training.keyed_split(inputs.review_table(spark, folder))
+    trained = M.fit_classifier(split.train, M.RANDOM_FOREST)
+    return _prediction_columns(M.score(trained.model, split.test))
+
+
+def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
+    """Log priors and log likelihoods of naive Bayes fitted on the training side."""
+    split = training.keyed_split(inputs.review_table(spark, folder))
+    trained = M.fit_classifier(split.train, M.NAIVE_BAYES)
+    return training.naive_bayes_parameters(spark, trained.model)
+
+
+def score_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored review scored by the fitted logistic regression, written as a table."""
+    model, _ = _train_logistic(spark, folder)
+    scored = _prediction_columns(M.score(model, inputs.review_table(spark, folder)))
+    path = new_work_dir(spark, "scored-reviews")
+    scored.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def prediction_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Five test predictions with text and stars, smallest keys first."""
+    model, split = _train_logistic(spark, folder)
+    scored = M.score(model, split.test)
+    probability = F.array(*[F.col(c) for c in M.PROBABILITY_COLUMNS])
+    return (
+        scored.orderBy(*C.REVIEW_KEY)
+        .limit(5)
+        .select("review_id", "body", "stars", "label", "prediction", probability.alias("probability"))
+    )
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of submitted texts before saving the model and after reloading it."""
+    model, _ = _train_logistic(spark, folder)
+    classes = inputs.word_classes(spark, folder)
+    texts = inputs.labelled_texts(spark, folder)
+    before = training.score_texts(model, classes, texts)
+    location = new_work_dir(spark, "model")
+    save_model(spark, model, classes, location)
+    after = training.score_stored(spark, location, texts)
+    b = before.select("text_id", "prediction", *[F.col(c).alias(f"b_{c}") for c in M.PROBABILITY_COLUMNS])
+    a = after.select(
+        "text_id", F.col("prediction").alias("reloaded"), *[F.col(c).alias(f"a_{c}") for c in M.PROBABILITY_COLUMNS]
+    )
+    same = F.col("prediction") == F.col("reloaded")
+    for c in M.PROBABILITY_COLUMNS:
+        same = same & F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
+    return b.join(a, "text_id").select("text_id", "prediction", "reloaded", same.alias("same"))
+
+
+def _evaluation_row(spark: SparkSession, result: training.Evaluation) -> DataFrame:
+    schema = "model string, test_rows bigint, accuracy double, f1 double, published boolean"
+    return spark.createDataFrame(
+        [(result.model_name, result.test_rows, result.accuracy, result.f1, result.published)], schema
+    )
+
+
+def train_and_evaluate(spark: SparkSession, folder: str, model: str = M.LOGISTIC_REGRESSION) -> DataFrame:
+    """Train, evaluate on held-out rows and publish when accurate enough."""
+    result = training.train_and_evaluate(
+        spark,
+        inputs.review_table(spark, folder),
+        inputs.word_classes(spark, folder),
+        model_name=model,
+        publish_to=new_work_dir(spark, "published-model"),
+    )
+    return _evaluation_row(spark, result)
+
+
+def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and weighted F1 of the three classifiers on the same test rows."""
+    results = training.compare_classifiers(spark, inputs.review_table(spark, folder))
+    return spark.createDataFrame(
+        [(r.model_name, r.test_rows, r.accuracy, r.f1) for r in results],
+        "model string, test_rows bigint, accuracy double, f1 double",
+    )
+
+
+def publish_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the trained logistic regression when its test accuracy is above 0.9."""
+    result = training.train_and_evaluate(
+        spark,
+        inputs.review_table(spark, folder),
+        inputs.word_classes(spark, folder),
+        publish_to=new_work_dir(spark, "published-model"),
+    )
+    return spark.createDataFrame(
+        [(result.accuracy, result.published, result.location)],
+        "accuracy double, published boolean, location string",
+    )
+
+
+def _trained_for_scoring(spark: SparkSession, folder: str):
+    classes = inputs.word_classes(spark, folder)
+    result = training.train_and_evaluate(
+        spark, inputs.review_table(spark, folder), classes, saving=False
+    )
+    return result.model, classes
+
+
+def score_new_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Submitted texts scored by the trained logistic regression."""
+    model, classes = _trained_for_scoring(spark, folder)
+    return training.score_texts(model, classes, inputs.labelled_texts(spark, folder))
+
+
+def score_stored_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Submitted texts scored by a model loaded back from storage."""
+    model, classes = _trained_for_scoring(spark, folder)
+    location = new_work_dir(spark, "stored-model")
+    save_model(spark, model, classes, location)
+    return training.score_stored(spark, location, inputs.labelled_texts(spark, folder))
+
+
+def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean fold F1 of each logistic-regression setting, best marked."""
+    results = training.grid_search(inputs.review_table(spark, folder))
+    chosen = tuning.best(results).setting
+    rows = [
+        (r.setting.reg_param, r.setting.elastic_net, r.setting.max_iter, r.mean_f1, r.setting == chosen)
+        for r in results
+    ]
+    return spark.createDataFrame(
+        rows, "reg_param double, elastic_net double, max_iter int, mean_f1 double, chosen boolean"
+    )
+
+
+def tune_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Tuned, refitted and evaluated class-weighted logistic regression."""
+    chosen, result = training.tune_and_evaluate(spark, inputs.review_table(spark, folder))
+    s = chosen.setting
+    return spark.createDataFrame(
+        [(s.reg_param, s.elastic_net, s.max_iter, chosen.mean_f1, result.test_rows, result.accuracy, result.f1)],
+        "reg_param double, elastic_net double, max_iter int, cv_f1 double, test_rows bigint, "
+        "accuracy double, f1 double",
+    )
