@@ -83,17 +83,18 @@ def _matchable(classes: DataFrame) -> DataFrame:
     return classes.where(F.col("word").rlike("^[a-z]+$"))
 
 
-def _collect_word_sets(classes: DataFrame) -> dict[float, list[str]]:
-    rows = (
-        _matchable(classes)
-        .groupBy("word_class")
-        .agg(F.sort_array(F.collect_list("word")).alias("words"))
-        .collect()
-    )
-    sets = {code: [] for code in C.CLASS_CODES}
+def collect_word_sets(classes: DataFrame, limit: int = INLINE_WORD_LIMIT) -> dict[float, list[str]] | None:
+    """The matchable words of each class, or None when there are more than ``limit``.
+
+    At most ``limit + 1`` rows are ever brought to the driver.
+    """
+    rows = _matchable(classes).select("word", "word_class").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    sets: dict[float, list[str]] = {code: [] for code in C.CLASS_CODES}
     for row in rows:
-        sets[float(row["word_class"])] = list(row["words"])
-    return sets
+        sets[float(row["word_class"])].append(row["word"])
+    return {code: sorted(words) for code, words in sets.items()}
 
 
 def _inline_counts(tokens: Column, word_sets: dict[float, list[str]]) -> dict[str, Column]:
@@ -112,7 +113,7 @@ def _inline_counts(tokens: Column, word_sets: dict[float, list[str]]) -> dict[st
 
 def add_lexicon_counts(
     df: DataFrame,
-    classes: DataFrame,
+    classes: DataFrame | dict,
     text_col: str = "body",
     key: Sequence[str] | None = None,
     method: str = "auto",
@@ -128,15 +129,24 @@ def add_lexicon_counts(
     ``INLINE_WORD_LIMIT``. ``method="join"`` explodes tokens, joins them to the
     lexicon and aggregates per row; it needs a unique row ``key`` and serves
     lexicons too large to inline. ``"auto"`` picks by lexicon size.
+    ``classes`` may also be the word sets from :func:`collect_word_sets`,
+    so repeated calls (one per stream batch) collect the lexicon only once.
     """
+    word_sets = classes if isinstance(classes, dict) else None
+    if method in ("auto", "inline") and word_sets is None:
+        word_sets = collect_word_sets(classes)
+        if word_sets is None and method == "inline":
+            raise ValueError("lexicon too large to inline; use method='join'")
     if method == "auto":
-        method = "inline" if _matchable(classes).count() <= INLINE_WORD_LIMIT else "join"
+        method = "inline" if word_sets is not None else "join"
     if method == "inline":
         tokens = letter_tokens(text_col)
-        counts = _inline_counts(tokens, _collect_word_sets(classes))
+        counts = _inline_counts(tokens, word_sets)
         return df.select("*", *[c.alias(name) for name, c in counts.items()])
     if method != "join":
         raise ValueError(f"unknown method {method!r}")
+    if isinstance(classes, dict):
+        raise ValueError("the join method needs the lexicon classes as a DataFrame")
     if not key:
         raise ValueError("the join method needs a unique row key")
     key = list(key)
