@@ -86,10 +86,20 @@ def fit_classifier(
     return TrainedModel(name, PipelineModel([*featurizer.stages, fitted]))
 
 
-# Rows per partition of cached training features. Iterative optimisers run
-# one Spark job per step, so tiny partitions only add scheduling overhead;
-# large inputs still get one partition per this many rows.
-ROWS_PER_PARTITION = 50_000
+# Partitioning of cached training features. Iterative optimisers run one
+# Spark job per step, so tiny partitions only add scheduling overhead, while
+# tree learners need the cores busy: aim for at least MIN_ROWS_PER_PARTITION
+# rows per partition, one partition per core when that allows it, and never
+# more than MAX_ROWS_PER_PARTITION rows in one partition.
+MIN_ROWS_PER_PARTITION = 2_000
+MAX_ROWS_PER_PARTITION = 500_000
+
+
+def fit_partitions(n_rows: int, cores: int) -> int:
+    """How many partitions to give ``n_rows`` training rows on ``cores`` cores."""
+    by_size = max(1, math.ceil(n_rows / MIN_ROWS_PER_PARTITION))
+    floor_for_huge = math.ceil(n_rows / MAX_ROWS_PER_PARTITION)
+    return max(1, min(by_size, max(cores, floor_for_huge)))
 
 
 def featurize_for_fit(
@@ -98,10 +108,12 @@ def featurize_for_fit(
     """Featurised ``label, features[, weight]`` rows, sized and cached for fitting."""
     columns = ["label", FEATURES_COL] + ([weight_col] if weight_col else [])
     featured = with_class_metadata(featurizer.transform(rows)).select(*columns)
-    n_rows = rows.count()
-    wanted = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
-    if wanted < featured.rdd.getNumPartitions():
+    wanted = fit_partitions(rows.count(), rows.sparkSession.sparkContext.defaultParallelism)
+    current = featured.rdd.getNumPartitions()
+    if wanted < current:
         featured = featured.coalesce(wanted)
+    elif wanted > current:
+        featured = featured.repartition(wanted)
     return featured.persist()
 
 

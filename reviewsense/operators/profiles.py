@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewsense import config as C
 from reviewsense.functions import letter_tokens, star_label
-from reviewsense.operators.lexicon import _matchable, add_lexicon_counts
+from reviewsense.operators.lexicon import _matchable, add_lexicon_counts, collect_word_sets
 from reviewsense.operators.reviews import distinct_reviews
 
 
@@ -34,16 +34,23 @@ def class_lexicon_profile(raw: DataFrame, classes: DataFrame) -> DataFrame:
 def lexicon_word_frequency(raw: DataFrame, classes: DataFrame, top: int = 20) -> DataFrame:
     """Per label, the ``top`` lexicon words by occurrences (ties by word).
 
-    Tokens are exploded and matched with a broadcast of the letters-only
-    lexicon words (a fixed-size dictionary). The (label, word) aggregate is
-    combined map-side, so each task ships at most labels x words rows.
+    Each review's tokens are first reduced in the row to those in the
+    lexicon (an ``InSet`` lookup when the lexicon is within the inline limit),
+    so only matches are exploded. The (label, word) aggregate is combined
+    map-side, so each task ships at most labels x words rows.
     """
-    words = _matchable(classes).select(F.col("word").alias("token"), "word_class")
+    matchable = _matchable(classes).select("word", "word_class")
+    word_sets = collect_word_sets(classes)
+    tokens = letter_tokens("text")
+    if word_sets is not None:
+        words = sorted(w for ws in word_sets.values() for w in ws)
+        tokens = F.filter(tokens, lambda t: t.isin(words))
     hits = (
         labelled_reviews(raw)
-        .select("label", F.explode(letter_tokens("text")).alias("token"))
-        .join(F.broadcast(words), "token")
-        .groupBy("label", F.col("token").alias("word"), "word_class")
+        .select("label", F.explode_outer(tokens).alias("word"))
+        .where(F.col("word").isNotNull())
+        .join(matchable, "word")
+        .groupBy("label", "word", "word_class")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     ranking = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("word").asc())
@@ -117,3 +124,23 @@ def duplicate_texts(raw: DataFrame) -> DataFrame:
         "copies",
         "review_ids",
     )
+
+
+def lexicon_coverage(raw: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per star-derived label: how much of the text the lexicon can see.
+
+    ``reviews``, ``reviews_with_hit`` (at least one lexicon word), ``tokens``
+    (letters-only tokens), ``hit_tokens`` (tokens matching a lexicon word) and
+    ``hit_share`` = hit_tokens / tokens. A low share means the three counts
+    carry little signal for that class.
+    """
+    counted = add_lexicon_counts(labelled_reviews(raw), classes, text_col="text")
+    hits = F.col(C.POSITIVE_COUNT) + F.col(C.NEGATIVE_COUNT) + F.col(C.NEUTRAL_COUNT)
+    summary = counted.groupBy("label").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(hits > 0).alias("reviews_with_hit"),
+        F.sum(F.size(letter_tokens("text"))).cast("bigint").alias("tokens"),
+        F.sum(hits).cast("bigint").alias("hit_tokens"),
+    )
+    share = F.when(F.col("tokens") > 0, F.col("hit_tokens") / F.col("tokens"))
+    return summary.withColumn("hit_share", share)

@@ -11,8 +11,14 @@ from reviewsense.operators.lexicon import add_lexicon_counts
 
 
 def distinct_reviews(raw: DataFrame) -> DataFrame:
-    """One row per ``review_id``; repeated lines of a review are exact copies."""
-    return raw.dropDuplicates(["review_id"])
+    """One row per ``review_id``: repeated lines of a review are exact copies.
+
+    ``distinct`` over the projected columns groups on the columns themselves,
+    which plans as a hash aggregate with map-side deduplication;
+    ``dropDuplicates`` on the id would carry the other columns through
+    ``first()`` buffers and fall back to a sort-based aggregate.
+    """
+    return raw.distinct()
 
 
 def label_from_stars(raw: DataFrame) -> DataFrame:
@@ -66,7 +72,8 @@ def prepare_reviews(raw: DataFrame, classes: DataFrame, *, dedupe: bool = True)
     """
     rows = _labelled(raw).where(~_key_is_null())
     if dedupe:
-        rows = rows.dropDuplicates(list(C.REVIEW_KEY))
+        # rows sharing a key are exact copies, so whole-row distinct keeps one per key
+        rows = rows.distinct()
     counted = add_lexicon_counts(rows, classes, text_col="body")
     return counted.select(*C.REVIEW_TABLE_COLUMNS)
 

@@ -486,3 +486,8 @@ def tune_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
         "reg_param double, elastic_net double, max_iter int, cv_f1 double, test_rows bigint, "
         "accuracy double, f1 double",
     )
+
+
+def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of reviews and tokens the lexicon matches, per star-derived class."""
+    return profiles.lexicon_coverage(inputs.raw_reviews(spark, folder), inputs.word_classes(spark, folder))

@@ -420,3 +420,25 @@ grid AS (SELECT a.c AS label, b.c AS prediction
 SELECT g.label, g.prediction, coalesce(p.n, 0) AS n
 FROM grid g LEFT JOIN pairs p ON g.label = p.label AND g.prediction = p.prediction"""
 )
+
+LEXICON_COVERAGE_SQL = (
+    "WITH "
+    + _WORD_CLASSES
+    + ","
+    + _COUNTS
+    + """,
+labelled AS (SELECT DISTINCT review_id, text, """
+    + _STAR_LABEL.format(s="stars")
+    + """ AS label FROM reviews),
+per_review AS (
+    SELECT l.label, len("""
+    + _TOKENS.format(col="l.text")
+    + """) AS tokens,
+           c.positive_word_counts + c.negative_word_counts + c.neutral_word_counts AS hits
+    FROM labelled l JOIN review_counts c USING (review_id) WHERE l.label IS NOT NULL
+)
+SELECT label, count(*) AS reviews, count_if(hits > 0) AS reviews_with_hit,
+       CAST(sum(tokens) AS BIGINT) AS tokens, CAST(sum(hits) AS BIGINT) AS hit_tokens,
+       CASE WHEN sum(tokens) > 0 THEN sum(hits) / sum(tokens) END AS hit_share
+FROM per_review GROUP BY label"""
+)

@@ -32,8 +32,15 @@ class Split:
         self.test.unpersist()
 
 
-def keyed_split(table: DataFrame) -> Split:
-    sided = sampling.split_keyed(table)
+def keyed_split(table: DataFrame, method: str = "keyed", seed: int = C.SPLIT_SEED) -> Split:
+    """Train and test sides: ``"keyed"`` hashes the review id (repeatable under
+    any partitioning); ``"random"`` draws per row with ``seed``."""
+    if method == "keyed":
+        sided = sampling.split_keyed(table)
+    elif method == "random":
+        sided = sampling.split_random(table, seed=seed)
+    else:
+        raise ValueError(f"unknown split method {method!r}")
     train = sided.where(~F.col("is_test")).drop("is_test").persist()
     test = sided.where(F.col("is_test")).drop("is_test").persist()
     return Split(train, test)
@@ -103,13 +110,23 @@ def train_and_evaluate(
     balance: bool = True,
     publish_to: str | None = None,
     saving: bool = True,
+    split_method: str = "keyed",
+    balance_before_split: bool = False,
 ) -> Evaluation:
     """Split by key, balance the training side, fit featurisation and the
-    classifier on it, evaluate on the test side, publish when accurate enough."""
+    classifier on it, evaluate on the test side, publish when accurate enough.
+
+    ``balance_before_split=True`` oversamples the whole table before a split,
+    so copies of one review can land on both sides; with
+    ``split_method="random"`` this is the older workflow, kept for comparison.
+    Its test scores are optimistic.
+    """
     if model_name not in M.MODEL_NAMES:
         raise ValueError(f"unknown model {model_name!r}")
-    split = keyed_split(table)
-    rows = training_rows(split.train, balance=balance).persist()
+    if balance_before_split:
+        table = sampling.balance_classes(table)
+    split = keyed_split(table, split_method)
+    rows = training_rows(split.train, balance=balance and not balance_before_split).persist()
     trained = M.fit_classifier(rows, model_name)
     rows.unpersist()
     result = evaluate(model_name, trained.model, split.test)
