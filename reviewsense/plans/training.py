@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayesModel
@@ -14,7 +14,7 @@ from reviewsense import config as C
 from reviewsense.functions import name_label
 from reviewsense.models import classifiers as M
 from reviewsense.models import tuning
-from reviewsense.models.featurizer import fit_featurizer, vocabulary_size
+from reviewsense.models.featurizer import fit_featurizer
 from reviewsense.models.store import load_model, save_model
 from reviewsense.operators import evaluation, sampling
 from reviewsense.operators.lexicon import add_lexicon_counts
@@ -68,7 +68,6 @@ class Evaluation:
     predictions: DataFrame
     published: bool = False
     location: str | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def evaluate(model_name: str, model: PipelineModel, test: DataFrame) -> Evaluation:
@@ -243,5 +242,4 @@ __all__ = [
     "score_texts",
     "train_and_evaluate",
     "tune_and_evaluate",
-    "vocabulary_size",
 ]

@@ -2,10 +2,12 @@
 
 The model and its lexicon are loaded once, before the stream starts. Exact
 repeats (same review id and delivery time) are dropped with streaming
-deduplication; a watermark on the delivery time bounds that state, and is
-set wide enough for deliveries that arrive hours out of order. Scored rows
-go to a Parquet file sink, whose own log makes each row appear exactly once
-across restarts.
+deduplication. There is no watermark: delivery files may be picked up in any
+order, and a watermark would silently drop rows older than it. The state
+therefore keeps every (review id, delivery time) key seen; for long-running
+streams use the RocksDB state store provider, which keeps it on local disk
+and checkpoints it incrementally. Scored rows go to a Parquet file sink,
+whose own log makes each row appear exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ def run_scoring_stream(
     output_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int = 1,
-    lateness: str = "2 days",
 ) -> DataFrame:
     """Score every delivery file available under ``source_path``; return the output table."""
     model, classes = load_model(spark, model_location)
@@ -38,9 +39,7 @@ def run_scoring_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_path)
     )
-    distinct = stream.withWatermark("received_at", lateness).dropDuplicates(
-        ["review_id", "received_at"]
-    )
+    distinct = stream.dropDuplicates(["review_id", "received_at"])
     rows = add_lexicon_counts(
         distinct.select("review_id", "received_at", F.col("text").alias("body")),
         word_sets,

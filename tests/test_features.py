@@ -1,9 +1,7 @@
 """Model tokens, stop words, vocabulary and IDF on hand-made texts (made up for the test)."""
 
-import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewsense.functions import with_term_histogram
 from reviewsense.operators import features

@@ -82,3 +82,37 @@ def test_class_counts_count_each_review_once(spark, scratch):
     table = class_counts.run_class_counts(spark, f"{source}/*", table_path, checkpoint)
     got = {r["label"]: r["n"] for r in table.read().collect()}
     assert got == {C.POSITIVE: 1, C.NEGATIVE: 1, C.NEUTRAL: 1}
+
+
+def test_scoring_stream_keeps_rows_that_arrive_out_of_order(spark, scratch):
+    from reviewsense.models import classifiers as M
+    from reviewsense.models.store import save_model
+    from reviewsense.operators.lexicon import lexicon_classes
+    from reviewsense.streaming import scoring
+
+    train = spark.createDataFrame(
+        [(f"t{i}", ["bad bad", "good good", "so so"][i % 3], float(i % 3), 0, 2 * (i % 3 == 1), 2 * (i % 3 == 0)) for i in range(30)],
+        "review_id string, body string, label double, neutral_word_counts bigint, "
+        "positive_word_counts bigint, negative_word_counts bigint",
+    )
+    trained = M.fit_classifier(train, M.LOGISTIC_REGRESSION, vocab_size=20, maxIter=10)
+    location = f"{scratch}/model"
+    save_model(spark, trained.model, lexicon_classes(_lexicon(spark)), location)
+    newer = spark.createDataFrame(
+        [("a", "u", "b", 5.0, "good", "2020-01-02 03:04:05", dt.datetime(2027, 1, 9))], UPD
+    )
+    older = spark.createDataFrame(
+        [
+            ("b", "u", "b", 1.0, None, "2020-01-02 03:04:05", dt.datetime(2027, 1, 1)),
+            ("b", "u", "b", 1.0, None, "2020-01-02 03:04:05", dt.datetime(2027, 1, 1)),
+            ("a", "u", "b", 5.0, "good", "2020-01-02 03:04:05", dt.datetime(2027, 1, 9)),
+        ],
+        UPD,
+    )
+    source, output, checkpoint = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    newer.write.parquet(f"{source}/phase-0")
+    scoring.run_scoring_stream(spark, f"{source}/*", location, output, checkpoint)
+    older.write.parquet(f"{source}/phase-1")
+    scored = scoring.run_scoring_stream(spark, f"{source}/*", location, output, checkpoint)
+    keys = sorted((r["review_id"], r["received_at"]) for r in scored.collect())
+    assert keys == [("a", dt.datetime(2027, 1, 9)), ("b", dt.datetime(2027, 1, 1))]
