@@ -76,7 +76,7 @@ def fit_classifier(
     classifier = make_classifier(name, weight_col=weight_col, **params)
     if featurizer is None:
         featurizer = fit_featurizer(train, vocab_size, max_doc_freq)
-    featured = featurize_for_fit(featurizer, train, weight_col)
+    featured = featurize_for_fit(featurizer, train, weight_col, name)
     try:
         if name == NAIVE_BAYES:
             _require_all_classes(featured)
@@ -86,29 +86,37 @@ def fit_classifier(
     return TrainedModel(name, PipelineModel([*featurizer.stages, fitted]))
 
 
-# Partitioning of cached training features. Iterative optimisers run one
-# Spark job per step, so tiny partitions only add scheduling overhead, while
-# tree learners need the cores busy: aim for at least MIN_ROWS_PER_PARTITION
-# rows per partition, one partition per core when that allows it, and never
-# more than MAX_ROWS_PER_PARTITION rows in one partition.
-MIN_ROWS_PER_PARTITION = 2_000
+# Partitioning of cached training features. Logistic regression and naive
+# Bayes aggregate a dense coefficient-sized vector from every partition at
+# every step, so small inputs fit fastest in few partitions; a forest's
+# per-node statistics are compute-heavy and want the cores busy. Each learner
+# gets at least its MIN_ROWS rows per partition, one partition per core when
+# that allows it, and never more than MAX_ROWS_PER_PARTITION rows in one.
+MIN_ROWS_PER_PARTITION = {LOGISTIC_REGRESSION: 50_000, NAIVE_BAYES: 50_000, RANDOM_FOREST: 2_000}
 MAX_ROWS_PER_PARTITION = 500_000
 
 
-def fit_partitions(n_rows: int, cores: int) -> int:
+def fit_partitions(n_rows: int, cores: int, min_rows: int) -> int:
     """How many partitions to give ``n_rows`` training rows on ``cores`` cores."""
-    by_size = max(1, math.ceil(n_rows / MIN_ROWS_PER_PARTITION))
+    by_size = max(1, math.ceil(n_rows / min_rows))
     floor_for_huge = math.ceil(n_rows / MAX_ROWS_PER_PARTITION)
     return max(1, min(by_size, max(cores, floor_for_huge)))
 
 
 def featurize_for_fit(
-    featurizer: PipelineModel, rows: DataFrame, weight_col: str | None = None
+    featurizer: PipelineModel,
+    rows: DataFrame,
+    weight_col: str | None = None,
+    model_name: str = LOGISTIC_REGRESSION,
 ) -> DataFrame:
     """Featurised ``label, features[, weight]`` rows, sized and cached for fitting."""
     columns = ["label", FEATURES_COL] + ([weight_col] if weight_col else [])
     featured = with_class_metadata(featurizer.transform(rows)).select(*columns)
-    wanted = fit_partitions(rows.count(), rows.sparkSession.sparkContext.defaultParallelism)
+    wanted = fit_partitions(
+        rows.count(),
+        rows.sparkSession.sparkContext.defaultParallelism,
+        MIN_ROWS_PER_PARTITION[model_name],
+    )
     current = featured.rdd.getNumPartitions()
     if wanted < current:
         featured = featured.coalesce(wanted)

@@ -140,9 +140,11 @@ def add_lexicon_counts(
     if method == "auto":
         method = "inline" if word_sets is not None else "join"
     if method == "inline":
-        tokens = letter_tokens(text_col)
-        counts = _inline_counts(tokens, word_sets)
-        return df.select("*", *[c.alias(name) for name, c in counts.items()])
+        # tokenise once per row; the three class filters read the same array
+        tokens_col = "_lexicon_tokens"
+        staged = df.withColumn(tokens_col, letter_tokens(text_col))
+        counts = _inline_counts(F.col(tokens_col), word_sets)
+        return staged.select(*df.columns, *[c.alias(name) for name, c in counts.items()])
     if method != "join":
         raise ValueError(f"unknown method {method!r}")
     if isinstance(classes, dict):
