@@ -1,20 +1,31 @@
 """Apply review deliveries arriving as files to the keyed review table.
 
 Each micro-batch is prepared like a batch ingest (label, stored stars,
-strict date, lexicon counts), reduced to the newest version per key and
-merged into the table as one new committed version. The table keeps each
-row's ``received_at`` (null for rows loaded by the batch ingest), so an
-older version arriving in a later batch cannot replace a newer one: the
-result does not depend on how rows are split into batches.
-
-Exactly once: progress lives in the stream checkpoint, and each committed
-table version records the batch id that produced it. A batch replayed after
-a failure between the table commit and the checkpoint commit is recognised
-and skipped; merging is idempotent in any case.
+strict date, lexicon counts) and reduced to the newest version per key.
+Rewriting the whole table per micro-batch would cost a full table write for
+every batch, so the table is kept merge-on-read:
+
+- ``base/`` is a versioned snapshot (:class:`KeyedTable`) with each row's
+  ``received_at`` (null for rows loaded by the batch ingest);
+- ``changes/`` holds one committed folder per micro-batch with that batch's
+  prepared rows, so a batch costs a write of its own size;
+- reading resolves, per key, the row with the latest ``received_at`` over the
+  base and the changes newer than it, so an older version arriving in a
+  later batch never replaces a newer one, whatever the batch split;
+- every ``compact_every`` batches the resolved rows become a new base
+  version that records the last batch it includes; older change folders are
+  then ignored (never deleted).
+
+Exactly once: progress lives in the stream checkpoint, and a batch folder is
+marked committed only after its data is written. A batch replayed after a
+failure finds its committed folder and is skipped; a half-written attempt
+is never marked and never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +33,7 @@ from pyspark.sql import types as T
 from reviewsense import config as C
 from reviewsense.operators.lexicon import collect_word_sets, lexicon_classes
 from reviewsense.operators.reviews import prepare_reviews, prepare_updates
-from reviewsense.sources import KeyedTable
+from reviewsense.sources import KeyedTable, fs
 
 UPDATE_SCHEMA = T.StructType(
     [
@@ -35,20 +46,80 @@ VERSIONED_TABLE_SCHEMA = T.StructType(
     [*C.REVIEW_TABLE_SCHEMA.fields, T.StructField("received_at", T.TimestampType())]
 )
 
+_MARKER = "_committed"
+
+
+class ChangeLogTable:
+    """Keyed review table as a base snapshot plus per-batch change folders."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.base = KeyedTable(spark, f"{self.path}/base", VERSIONED_TABLE_SCHEMA, C.REVIEW_KEY)
+        self.changes_path = f"{self.path}/changes"
+
+    # -- change folders ---------------------------------------------------------
+    def committed_batches(self) -> dict[int, str]:
+        """Batch id -> folder of every committed change folder."""
+        out = {}
+        for name in fs.list_children(self.spark, self.changes_path):
+            marker = f"{self.changes_path}/{name}/{_MARKER}"
+            if name.startswith("batch=") and fs.exists(self.spark, marker):
+                out[int(fs.read_text(self.spark, marker))] = f"{self.changes_path}/{name}"
+        return out
+
+    def base_covers(self) -> int:
+        """The last batch folded into the base (-1 when none)."""
+        tag = self.base.latest_tag() or ""
+        return int(tag.split("=", 1)[1]) if tag.startswith("through=") else -1
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows as a committed change folder, once per batch id."""
+        if batch_id in self.committed_batches():
+            return
+        folder = f"{self.changes_path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in VERSIONED_TABLE_SCHEMA.fields]).write.parquet(
+            folder
+        )
+        fs.write_text(self.spark, f"{folder}/{_MARKER}", str(batch_id))
+
+    # -- reading and compaction ---------------------------------------------------
+    def read(self) -> DataFrame:
+        """Newest version per key over the base and the changes newer than it."""
+        covered = self.base_covers()
+        folders = [f for b, f in sorted(self.committed_batches().items()) if b > covered]
+        rows = self.base.read()
+        if not folders:
+            return rows
+        changes = self.spark.read.schema(VERSIONED_TABLE_SCHEMA).parquet(*folders)
+        others = [c for c in rows.columns if c not in C.REVIEW_KEY]
+        # base rows carry a null received_at and lose to any delivered version
+        order = F.struct(F.col("received_at").isNotNull(), F.col("received_at"))
+        newest = rows.unionByName(changes).groupBy(*C.REVIEW_KEY).agg(
+            F.max_by(F.struct(*others), order).alias("_row")
+        )
+        return newest.select(*C.REVIEW_KEY, "_row.*").select(*rows.columns)
 
-def versioned_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The keyed review table with each row's delivery time kept beside it."""
-    return KeyedTable(spark, path, VERSIONED_TABLE_SCHEMA, C.REVIEW_KEY)
+    def compact(self) -> None:
+        """Fold every committed change into a new base version."""
+        batches = self.committed_batches()
+        if not batches or max(batches) <= self.base_covers():
+            return
+        self.base.write_version(self.read(), tag=f"through={max(batches)}")
 
 
-def load_base(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, table_path: str) -> KeyedTable:
-    """Create the table from the review dump when it has no committed version yet."""
-    table = versioned_table(spark, table_path)
-    if not table.exists():
+def versioned_table(spark: SparkSession, path: str) -> ChangeLogTable:
+    return ChangeLogTable(spark, path)
+
+
+def load_base(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, table_path: str) -> ChangeLogTable:
+    """Create the table from the review dump when it has no committed base yet."""
+    table = ChangeLogTable(spark, table_path)
+    if not table.base.exists():
         rows = prepare_reviews(raw, lexicon_classes(lexicon)).withColumn(
             "received_at", F.lit(None).cast("timestamp")
         )
-        table.write_version(rows, tag="base")
+        table.base.write_version(rows, tag="base")
     return table
 
 
@@ -59,23 +130,22 @@ def apply_update_stream(
     table_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int = 1,
-) -> KeyedTable:
+    compact_every: int = 8,
+) -> ChangeLogTable:
     """Consume every delivery file available under ``source_path`` and return the table.
 
     Runs with an available-now trigger: it processes what is there, in
     batches of ``max_files_per_trigger`` files, and stops. Run it again
     (same checkpoint) when more deliveries have arrived.
     """
-    table = versioned_table(spark, table_path)
+    table = ChangeLogTable(spark, table_path)
     word_sets = collect_word_sets(lexicon_classes(lexicon))
     classes = word_sets if word_sets is not None else lexicon_classes(lexicon)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.latest_tag() == tag:
-            return
-        rows = prepare_updates(batch, classes)
-        table.merge(rows, order_col="received_at", tag=tag)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.append_batch(prepare_updates(batch, classes), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     stream = (
         spark.readStream.schema(UPDATE_SCHEMA)
@@ -83,7 +153,7 @@ def apply_update_stream(
         .parquet(source_path)
     )
     query = (
-        stream.writeStream.foreachBatch(merge_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -92,6 +162,6 @@ def apply_update_stream(
     return table
 
 
-def current_rows(table: KeyedTable) -> DataFrame:
+def current_rows(table: ChangeLogTable) -> DataFrame:
     """The table's rows in review-table shape (without the delivery time)."""
     return table.read().select(*C.REVIEW_TABLE_COLUMNS)

@@ -67,6 +67,24 @@ def test_update_stream_equals_batch_upsert(spark, scratch):
     again = updates.apply_update_stream(spark, f"{source}/*", lexicon, table_path, checkpoint)
     assert sorted(map(tuple, updates.current_rows(again).collect())) == expected
 
+    # compaction folds the changes into the base without changing the rows
+    again.compact()
+    assert again.base_covers() >= 0
+    assert sorted(map(tuple, updates.current_rows(again).collect())) == expected
+
+
+def test_replayed_batch_is_applied_once(spark, scratch):
+    table = updates.ChangeLogTable(spark, f"{scratch}/t")
+    updates.load_base(spark, spark.createDataFrame([], RAW), _lexicon(spark), table.path)
+    rows = spark.createDataFrame(
+        [("r1", "x", 1.0, "u", 5, dt.datetime(2020, 1, 1), "b", 0, 0, 0, _t(1))],
+        updates.VERSIONED_TABLE_SCHEMA,
+    )
+    table.append_batch(rows, 0)
+    table.append_batch(rows, 0)
+    assert len(table.committed_batches()) == 1
+    assert table.read().count() == 1
+
 
 def test_class_counts_count_each_review_once(spark, scratch):
     rows = [
