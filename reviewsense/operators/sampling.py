@@ -7,6 +7,8 @@ any partitioning or row order and keep all rows of one review together.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ from reviewsense import config as C
 from reviewsense.functions import unit_hash
 
 SPLIT_SALT = f"{C.SPLIT_SEED}:"
+
+# A row that must be copied more than this many times has its copies
+# produced in chunks spread over tasks, so a tiny class balanced against a
+# huge one never makes one task emit an unbounded run of copies.
+COPY_CHUNK = 10_000
 FOLD_SALT = "fold:"
 COPY_SALT = "copy:"
 
@@ -66,6 +73,29 @@ def sample_with_replacement(df: DataFrame, fraction: float, seed: int) -> DataFr
     return df.sample(withReplacement=True, fraction=fraction, seed=seed)
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _poisson_copies(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Sample with replacement at ``fraction``; large fractions are split.
+
+    With a fraction above ``COPY_CHUNK`` each row is first replicated into
+    ``k`` replicas spread over tasks and each replica sampled at
+    ``fraction / k``: a sum of k Poisson(f/k) draws is a Poisson(f) draw, so
+    the distribution is unchanged while no task emits all copies of a row.
+    """
+    if fraction <= COPY_CHUNK:
+        return sample_with_replacement(rows, fraction, seed)
+    replicas = math.ceil(fraction / COPY_CHUNK)
+    spread = (
+        rows.withColumn("_replica", F.explode(F.sequence(F.lit(1), F.lit(replicas))))
+        .repartition(_shuffle_partitions(rows))
+        .drop("_replica")
+    )
+    return sample_with_replacement(spread, fraction / replicas, seed)
+
+
 def balance_classes(
     table: DataFrame, factor: float = C.BALANCE_FACTOR, seed: int = C.SPLIT_SEED
 ) -> DataFrame:
@@ -86,9 +116,7 @@ def balance_classes(
         parts.append(table.where(F.col("label").isin(full)))
     for i, (label, f) in enumerate(sorted(plan.items())):
         if f > 1.0:
-            parts.append(
-                sample_with_replacement(table.where(F.col("label") == label), f, seed + i)
-            )
+            parts.append(_poisson_copies(table.where(F.col("label") == label), f, seed + i))
     if not parts:
         return table.limit(0)
     out = parts[0]
@@ -104,7 +132,9 @@ def oversample_keyed(
     when its hash falls below the fractional part. Every original survives.
 
     Adds ``copy`` (1 to the row's copy count). The plan has one row per
-    class, so it is broadcast; the copies are generated inside each row.
+    class, so it is broadcast. Copies are generated inside each row; rows
+    with more than ``COPY_CHUNK`` copies first split their copy range into
+    chunks that are spread over tasks.
     """
     plan = balance_plan(table) if plan is None else plan
     joined = table.join(F.broadcast(plan.select("label", "fraction")), "label")
@@ -112,7 +142,26 @@ def oversample_keyed(
     copies = (
         whole + F.when(unit_hash(salt, "review_id") < F.col("fraction") - whole, 1).otherwise(0)
     ).cast("int")
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("fraction")
+    counted = joined.withColumn("_copies", copies).drop("fraction")
+    few = counted.where(F.col("_copies") <= COPY_CHUNK).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    )
+    chunked = (
+        counted.where(F.col("_copies") > COPY_CHUNK)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("int"))))
+        .repartition(_shuffle_partitions(table))
+        .withColumn(
+            "copy",
+            F.explode(
+                F.sequence(
+                    F.col("_chunk") * COPY_CHUNK + 1,
+                    F.least(F.col("_copies"), (F.col("_chunk") + 1) * COPY_CHUNK),
+                )
+            ),
+        )
+        .drop("_chunk")
+    )
+    return few.unionByName(chunked).drop("_copies")
 
 
 def split_random(

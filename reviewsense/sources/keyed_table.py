@@ -118,6 +118,9 @@ class KeyedTable:
         changes nothing.
         """
         current = self.read()
+        if current.isEmpty():
+            # first load: nothing to replace, so no join against the delivery
+            return self.write_version(rows.select(*current.columns), tag=tag)
         winners = rows
         if order_col is not None:
             stored = current.select(*self.key, F.col(order_col).alias("_stored_order"))

@@ -82,3 +82,24 @@ def test_gate_is_strict(spark):
     df = spark.createDataFrame([(0.9,), (0.9000001,), (None,)], "accuracy double")
     got = [r["ok"] for r in df.select(evaluation.passes_gate("accuracy").alias("ok")).collect()]
     assert got == [False, True, False]
+
+
+def test_large_copy_counts_are_chunked(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPY_CHUNK", 7)
+    df = _labels(spark, 100, 3, 0)
+    copies = sampling.oversample_keyed(df)
+    per_id = {r["review_id"]: sorted(r["copies"]) for r in copies.groupBy("review_id").agg(F.collect_list("copy").alias("copies")).collect()}
+    for i in range(3):
+        n = len(per_id[f"n{i}"])
+        assert n in (26, 27)
+        assert per_id[f"n{i}"] == list(range(1, n + 1))
+    assert all(per_id[f"p{i}"] == [1] for i in range(100))
+
+
+def test_large_sampling_fractions_keep_their_mean(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPY_CHUNK", 5)
+    df = _labels(spark, 2000, 40, 0)
+    out = sampling.balance_classes(df, seed=3)
+    counts = {r["label"]: r["n"] for r in sampling.class_counts(out).collect()}
+    assert counts[1.0] == 2000
+    assert abs(counts[0.0] - 1600) <= 5 * 1600 ** 0.5
