@@ -117,10 +117,9 @@ def featurize_for_fit(
         rows.sparkSession.sparkContext.defaultParallelism,
         MIN_ROWS_PER_PARTITION[model_name],
     )
-    current = featured.rdd.getNumPartitions()
-    if wanted < current:
-        featured = featured.coalesce(wanted)
-    elif wanted > current:
+    # repartition rather than coalesce: a coalesce would also pull the
+    # featurisation upstream of it into the same few tasks
+    if wanted != featured.rdd.getNumPartitions():
         featured = featured.repartition(wanted)
     return featured.persist()
 

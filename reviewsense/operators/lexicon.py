@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from reviewsense.functions import (
 # unbounded literal list.
 INLINE_WORD_LIMIT = 100_000
 
+_LETTERS = re.compile(r"^[a-z]+$")
+
 
 def _entries(lexicon: DataFrame) -> DataFrame:
     """Each lexicon line with its normalised key, parsed polarity and validity."""
@@ -93,16 +96,28 @@ def collect_word_sets(classes: DataFrame, limit: int = INLINE_WORD_LIMIT) -> dic
         return None
     sets: dict[float, list[str]] = {code: [] for code in C.CLASS_CODES}
     for row in rows:
-        sets[float(row["word_class"])].append(row["word"])
+        word = row["word"]
+        if not _LETTERS.match(word):
+            raise ValueError(f"unexpected lexicon word {word!r}")
+        sets[float(row["word_class"])].append(word)
     return {code: sorted(words) for code, words in sets.items()}
 
 
-def _inline_counts(tokens: Column, word_sets: dict[float, list[str]]) -> dict[str, Column]:
+def _inline_counts(tokens_col: str, word_sets: dict[float, list[str]]) -> dict[str, Column]:
+    """Per-class match counts over an array column of tokens.
+
+    Each count is written as one SQL expression: building the word list as
+    separate Column literals would cost one call into the JVM per word.
+    Matchable words are ``[a-z]+`` only, so they need no quoting beyond
+    the enclosing quotes. The ``IN`` list is planned as a hash-set lookup.
+    """
+
     def count(code: float) -> Column:
         words = word_sets.get(code) or []
         if not words:
             return F.lit(0).cast("bigint")
-        return F.size(F.filter(tokens, lambda t: t.isin(words))).cast("bigint")
+        listed = ", ".join(f"'{w}'" for w in words)
+        return F.expr(f"size(filter(`{tokens_col}`, t -> t IN ({listed})))").cast("bigint")
 
     return {
         C.POSITIVE_COUNT: count(C.POSITIVE),
@@ -143,7 +158,7 @@ def add_lexicon_counts(
         # tokenise once per row; the three class filters read the same array
         tokens_col = "_lexicon_tokens"
         staged = df.withColumn(tokens_col, letter_tokens(text_col))
-        counts = _inline_counts(F.col(tokens_col), word_sets)
+        counts = _inline_counts(tokens_col, word_sets)
         return staged.select(*df.columns, *[c.alias(name) for name, c in counts.items()])
     if method != "join":
         raise ValueError(f"unknown method {method!r}")

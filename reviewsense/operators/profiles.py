@@ -43,11 +43,14 @@ def lexicon_word_frequency(raw: DataFrame, classes: DataFrame, top: int = 20) ->
     word_sets = collect_word_sets(classes)
     tokens = letter_tokens("text")
     if word_sets is not None:
-        words = sorted(w for ws in word_sets.values() for w in ws)
-        tokens = F.filter(tokens, lambda t: t.isin(words))
+        # one SQL expression for the whole list (words are [a-z]+ only)
+        listed = ", ".join(f"'{w}'" for w in sorted(w for ws in word_sets.values() for w in ws))
+        tokens = F.expr(f"filter(_tokens, t -> t IN ({listed}))")
+        base = labelled_reviews(raw).withColumn("_tokens", letter_tokens("text"))
+    else:
+        base = labelled_reviews(raw)
     hits = (
-        labelled_reviews(raw)
-        .select("label", F.explode_outer(tokens).alias("word"))
+        base.select("label", F.explode_outer(tokens).alias("word"))
         .where(F.col("word").isNotNull())
         .join(matchable, "word")
         .groupBy("label", "word", "word_class")
