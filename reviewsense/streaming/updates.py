@@ -59,13 +59,20 @@ class ChangeLogTable:
         self.changes_path = f"{self.path}/changes"
 
     # -- change folders ---------------------------------------------------------
-    def committed_batches(self) -> dict[int, str]:
-        """Batch id -> folder of every committed change folder."""
+    def committed_batches(self, after: int = -1) -> dict[int, str]:
+        """Batch id -> folder of the committed change folders with id > ``after``.
+
+        Folder names carry the batch id, so only folders of interest have
+        their commit marker checked.
+        """
         out = {}
         for name in fs.list_children(self.spark, self.changes_path):
-            marker = f"{self.changes_path}/{name}/{_MARKER}"
-            if name.startswith("batch=") and fs.exists(self.spark, marker):
-                out[int(fs.read_text(self.spark, marker))] = f"{self.changes_path}/{name}"
+            if not name.startswith("batch="):
+                continue
+            batch_id = int(name[len("batch="):].split("-", 1)[0])
+            folder = f"{self.changes_path}/{name}"
+            if batch_id > after and fs.exists(self.spark, f"{folder}/{_MARKER}"):
+                out[batch_id] = folder
         return out
 
     def base_covers(self) -> int:
@@ -75,7 +82,7 @@ class ChangeLogTable:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows as a committed change folder, once per batch id."""
-        if batch_id in self.committed_batches():
+        if batch_id in self.committed_batches(after=batch_id - 1):
             return
         folder = f"{self.changes_path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows.select(*[F.col(f.name).cast(f.dataType) for f in VERSIONED_TABLE_SCHEMA.fields]).write.parquet(
@@ -87,7 +94,7 @@ class ChangeLogTable:
     def read(self) -> DataFrame:
         """Newest version per key over the base and the changes newer than it."""
         covered = self.base_covers()
-        folders = [f for b, f in sorted(self.committed_batches().items()) if b > covered]
+        folders = [f for _, f in sorted(self.committed_batches(after=covered).items())]
         rows = self.base.read()
         if not folders:
             return rows
@@ -102,8 +109,8 @@ class ChangeLogTable:
 
     def compact(self) -> None:
         """Fold every committed change into a new base version."""
-        batches = self.committed_batches()
-        if not batches or max(batches) <= self.base_covers():
+        batches = self.committed_batches(after=self.base_covers())
+        if not batches:
             return
         self.base.write_version(self.read(), tag=f"through={max(batches)}")
 

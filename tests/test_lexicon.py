@@ -89,3 +89,15 @@ def test_letter_tokens_keep_positions(spark):
     got = [tuple(r) for r in lexicon_tokens(df).orderBy("review_id", "pos").collect()]
     assert got == [("r1", 1, "dont"), ("r1", 2, "stop"), ("r1", 3, "good")]
     assert lexicon_tokens(df).where(F.col("review_id") != "r1").count() == 0
+
+
+def test_inline_and_join_counts_agree_on_sample_reviews(spark, sf001):
+    from reviewsense.plans import inputs
+
+    reviews = inputs.raw_reviews(spark, sf001).select("review_id", "text").distinct()
+    classes = inputs.word_classes(spark, sf001)
+    cols = ["review_id", "positive_word_counts", "negative_word_counts", "neutral_word_counts"]
+    inline = add_lexicon_counts(reviews, classes, text_col="text", method="inline").select(*cols)
+    joined = add_lexicon_counts(reviews, classes, text_col="text", method="join", key=["review_id"]).select(*cols)
+    assert inline.exceptAll(joined).count() == 0
+    assert joined.exceptAll(inline).count() == 0
