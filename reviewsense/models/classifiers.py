@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewsense import config as C
 from reviewsense.models.featurizer import FEATURES_COL, fit_featurizer
+from reviewsense.session import reliable
 
 LOGISTIC_REGRESSION = "logistic_regression"
 NAIVE_BAYES = "naive_bayes"
@@ -121,7 +122,7 @@ def featurize_for_fit(
     # featurisation upstream of it into the same few tasks
     if wanted != featured.rdd.getNumPartitions():
         featured = featured.repartition(wanted)
-    return featured.persist()
+    return reliable(featured)
 
 
 def _require_all_classes(featured: DataFrame) -> None:

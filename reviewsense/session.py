@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,3 +26,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared folder (not yet created)."""
     return f"{shared_dir(spark)}/reviewsense/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cache it.
+
+    Cuts the lineage, so a lost executor costs a re-read of the checkpoint
+    files rather than a recomputation of everything upstream. Iterative
+    learners read their input many times, which is where this pays off.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True).persist()
