@@ -442,3 +442,17 @@ SELECT label, count(*) AS reviews, count_if(hits > 0) AS reviews_with_hit,
        CASE WHEN sum(tokens) > 0 THEN sum(hits) / sum(tokens) END AS hit_share
 FROM per_review GROUP BY label"""
 )
+
+# Model tokens: lower-case, split at each white-space character, inner empty
+# tokens kept, trailing ones dropped; empty text gives [''], blank text [].
+_MODEL_TOKENS = r"""CASE WHEN coalesce({col}, '') = '' THEN ['']
+     WHEN regexp_full_match({col}, '[ \t\n\r\f\x0B]+') THEN []
+     ELSE string_split_regex(regexp_replace(lower({col}), '[ \t\n\r\f\x0B]+$', ''), '[ \t\n\r\f\x0B]') END"""
+
+TEXT_TOKENS_SQL = (
+    "WITH "
+    + _REVIEW_TABLE
+    + " SELECT review_id, date, business_id, "
+    + _MODEL_TOKENS.format(col="body")
+    + " AS tokens FROM review_table"
+)
