@@ -456,3 +456,81 @@ TEXT_TOKENS_SQL = (
     + _MODEL_TOKENS.format(col="body")
     + " AS tokens FROM review_table"
 )
+
+# Spark ML's default English stop-word list (StopWordsRemover, 181 words),
+# in its own order. Matching ignores case.
+ENGLISH_STOP_WORDS = (
+    "i me my myself we our ours ourselves you your yours yourself yourselves he him his himself "
+    "she her hers herself it its itself they them their theirs themselves what which who whom "
+    "this that these those am is are was were be been being have has had having do does did "
+    "doing a an the and but if or because as until while of at by for with about against "
+    "between into through during before after above below to from up down in out on off over "
+    "under again further then once here there when where why how all any both each few more "
+    "most other some such no nor not only own same so than too very s t can will just don "
+    "should now i'll you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm "
+    "you're he's she's it's we're they're i've we've you've they've isn't aren't wasn't weren't "
+    "haven't hasn't hadn't don't doesn't didn't won't wouldn't shan't shouldn't mustn't can't "
+    "couldn't cannot could here's how's let's ought that's there's what's when's where's who's "
+    "why's would"
+).split()
+
+_STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+
+_NGRAMS = (
+    _REVIEW_TABLE
+    + """,
+model_text AS (
+    SELECT review_id, date, business_id,
+           list_filter("""
+    + _MODEL_TOKENS.format(col="body")
+    + ", lambda t: lower(t) NOT IN ("
+    + _STOP_LIST
+    + """)) AS ngrams
+    FROM review_table
+)"""
+)
+
+TEXT_STOP_WORDS_SQL = "WITH " + _NGRAMS + " SELECT review_id, date, business_id, ngrams AS filtered FROM model_text"
+TEXT_NGRAMS_SQL = "WITH " + _NGRAMS + " SELECT review_id, date, business_id, ngrams FROM model_text"
+
+_VOCABULARY = (
+    _NGRAMS
+    + """,
+numbered AS (SELECT row_number() OVER () AS rid, * FROM model_text),
+occurrences AS (SELECT rid, unnest(ngrams) AS term FROM numbered),
+term_stats AS (SELECT term, count(*) AS total, count(DISTINCT rid) AS docs FROM occurrences GROUP BY term),
+kept_terms AS (SELECT * FROM term_stats WHERE docs <= 0.9 * (SELECT count(*) FROM review_table)),
+vocab AS (
+    SELECT * FROM (
+        SELECT term, CAST(row_number() OVER (ORDER BY total DESC, term) - 1 AS INTEGER) AS idx, total, docs
+        FROM kept_terms)
+    WHERE idx < 20000
+),
+row_terms AS (
+    SELECT n.review_id, n.date, n.business_id, o.term, count(*) AS count
+    FROM numbered n JOIN occurrences o USING (rid) GROUP BY ALL
+),
+idf AS (SELECT term, idx, docs, ln(((SELECT count(*) FROM review_table) + 1) / (docs + 1)) AS idf FROM vocab),
+weights AS (
+    SELECT r.review_id, r.date, r.business_id, r.term, i.idx, r.count, r.count * i.idf AS value
+    FROM row_terms r JOIN idf i USING (term)
+)"""
+)
+
+VOCABULARY_SQL = "WITH " + _VOCABULARY + " SELECT term, idx, total, docs FROM vocab"
+TERM_COUNTS_SQL = "WITH " + _VOCABULARY + " SELECT review_id, date, business_id, term, idx, count FROM weights"
+IDF_WEIGHTS_SQL = "WITH " + _VOCABULARY + " SELECT term, idx, docs, idf FROM idf"
+TFIDF_SQL = "WITH " + _VOCABULARY + " SELECT review_id, date, business_id, term, idx, value FROM weights"
+ASSEMBLED_FEATURES_SQL = (
+    "WITH "
+    + _VOCABULARY
+    + """,
+v AS (SELECT CAST(count(*) AS INTEGER) AS v FROM vocab),
+positions AS (
+    SELECT review_id, date, business_id, idx AS position, value FROM weights
+    UNION ALL SELECT review_id, date, business_id, (SELECT v FROM v), CAST(neutral_word_counts AS DOUBLE) FROM review_table
+    UNION ALL SELECT review_id, date, business_id, (SELECT v FROM v) + 1, CAST(positive_word_counts AS DOUBLE) FROM review_table
+    UNION ALL SELECT review_id, date, business_id, (SELECT v FROM v) + 2, CAST(negative_word_counts AS DOUBLE) FROM review_table
+)
+SELECT * FROM positions WHERE value <> 0"""
+)

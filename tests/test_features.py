@@ -89,3 +89,11 @@ def test_assembled_positions(spark):
     weights = spark.createDataFrame([("r1", 0, 1.5), ("r1", 4, 2.0)], "review_id string, idx int, value double")
     got = sorted(tuple(r) for r in features.assembled(table, weights, 5, ["review_id"]).collect())
     assert got == [("r1", 0, 1.5), ("r1", 4, 2.0), ("r1", 5, 3.0), ("r1", 7, 2.0)]
+
+
+def test_reference_stop_list_is_spark_default(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from reviewsense.plans.reference_sql import ENGLISH_STOP_WORDS
+
+    assert ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
