@@ -534,3 +534,41 @@ positions AS (
 )
 SELECT * FROM positions WHERE value <> 0"""
 )
+
+
+def _features_over(rows: str) -> str:
+    """Text features (vocabulary, IDF, TF-IDF) fitted on the relation ``rows``."""
+    return _VOCABULARY.replace("FROM review_table", f"FROM {rows}")
+
+
+_TRAIN_SIDE = (
+    _REVIEW_TABLE
+    + ",\ntrain_table AS (SELECT * FROM review_table WHERE "
+    + _UNIT.format(salt="12345:", key="review_id")
+    + " < 0.8)"
+)
+
+TRAIN_NAIVE_BAYES_SQL = (
+    "WITH "
+    + _features_over("train_table").replace(_REVIEW_TABLE, _TRAIN_SIDE, 1)
+    + """,
+v AS (SELECT count(*) AS v FROM vocab),
+positions AS (
+    SELECT review_id, date, business_id, idx AS position, value FROM weights
+    UNION ALL SELECT review_id, date, business_id, (SELECT v FROM v), neutral_word_counts FROM train_table
+    UNION ALL SELECT review_id, date, business_id, (SELECT v FROM v) + 1, positive_word_counts FROM train_table
+    UNION ALL SELECT review_id, date, business_id, (SELECT v FROM v) + 2, negative_word_counts FROM train_table
+),
+classes AS (SELECT label, count(*) AS n_c FROM train_table GROUP BY label),
+sums AS (
+    SELECT t.label, p.position, sum(p.value) AS s
+    FROM positions p JOIN train_table t USING (review_id, date, business_id) GROUP BY ALL
+),
+class_sums AS (SELECT label, sum(s) AS s_c FROM sums GROUP BY label),
+grid AS (SELECT label, CAST(unnest(range((SELECT v FROM v) + 3)) AS INTEGER) AS position FROM classes)
+SELECT g.label, g.position,
+       ln((c.n_c + 1) / ((SELECT count(*) FROM train_table) + (SELECT count(*) FROM classes))) AS log_prior,
+       ln((coalesce(s.s, 0) + 1) / (cs.s_c + (SELECT v FROM v) + 3)) AS log_likelihood
+FROM grid g JOIN classes c USING (label) JOIN class_sums cs USING (label)
+LEFT JOIN sums s ON s.label = g.label AND s.position = g.position"""
+)
