@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -135,14 +136,21 @@ def train_and_evaluate(
 def compare_classifiers(
     spark: SparkSession, table: DataFrame, balance: bool = True
 ) -> list[Evaluation]:
-    """The three classifiers on the same rows and the same fitted features."""
+    """The three classifiers on the same rows and the same fitted features.
+
+    The fits are independent, so they run from a thread pool and Spark
+    schedules their jobs side by side.
+    """
     split = keyed_split(table)
     rows = training_rows(split.train, balance=balance).persist()
     featurizer = fit_featurizer(rows)
-    results = []
-    for name in M.MODEL_NAMES:
+
+    def run(name: str) -> Evaluation:
         trained = M.fit_classifier(rows, name, featurizer=featurizer)
-        results.append(evaluate(name, trained.model, split.test))
+        return evaluate(name, trained.model, split.test)
+
+    with ThreadPoolExecutor(max_workers=len(M.MODEL_NAMES)) as pool:
+        results = list(pool.map(run, M.MODEL_NAMES))
     rows.unpersist()
     return results
 
