@@ -572,3 +572,11 @@ SELECT g.label, g.position,
 FROM grid g JOIN classes c USING (label) JOIN class_sums cs USING (label)
 LEFT JOIN sums s ON s.label = g.label AND s.position = g.position"""
 )
+
+STREAM_INGEST_REVIEW_UPDATES_SQL = UPSERT_REVIEW_UPDATES_SQL
+
+STREAM_CLASS_DISTRIBUTION_SQL = (
+    "SELECT label, count(*) AS n FROM (SELECT DISTINCT review_id, "
+    + _STAR_LABEL.format(s="stars")
+    + " AS label FROM reviews) WHERE label IS NOT NULL GROUP BY label"
+)

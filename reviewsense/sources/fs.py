@@ -51,9 +51,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Delete a folder tree. Callers use it only on folders they created."""
-    fs, p = _fs_and_path(spark, path)
-    fs.delete(p, True)
