@@ -121,17 +121,29 @@ class KeyedTable:
         if current.isEmpty():
             # first load: nothing to replace, so no join against the delivery
             return self.write_version(rows.select(*current.columns), tag=tag)
-        winners = rows
-        if order_col is not None:
-            stored = current.select(*self.key, F.col(order_col).alias("_stored_order"))
-            winners = (
-                rows.join(stored, self.key, "left")
-                .where(
-                    F.col("_stored_order").isNull()
-                    | (F.col(order_col) >= F.col("_stored_order"))
-                )
-                .drop("_stored_order")
+        return self.write_version(merged_view(current, rows, self.key, order_col), tag=tag)
+
+
+def merged_view(
+    current: DataFrame, rows: DataFrame, key: Sequence[str], order_col: str | None = None
+) -> DataFrame:
+    """``current`` with ``rows`` (one per key) applied, without writing anything.
+
+    A delivered row replaces the stored row with its key; with ``order_col``
+    only when the stored order value is null or not newer. The stored side
+    is only anti-joined against the delivered keys, so when the delivery is
+    small the join is broadcast and the stored rows are not shuffled.
+    """
+    key = list(key)
+    winners = rows
+    if order_col is not None:
+        stored = current.select(*key, F.col(order_col).alias("_stored_order"))
+        winners = (
+            rows.join(stored, key, "left")
+            .where(
+                F.col("_stored_order").isNull() | (F.col(order_col) >= F.col("_stored_order"))
             )
-        kept = current.join(winners.select(*self.key), self.key, "left_anti")
-        merged = kept.unionByName(winners.select(*current.columns))
-        return self.write_version(merged, tag=tag)
+            .drop("_stored_order")
+        )
+    kept = current.join(winners.select(*key), key, "left_anti")
+    return kept.unionByName(winners.select(*current.columns))

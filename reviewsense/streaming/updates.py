@@ -34,6 +34,7 @@ from reviewsense import config as C
 from reviewsense.operators.lexicon import collect_word_sets, lexicon_classes
 from reviewsense.operators.reviews import prepare_reviews, prepare_updates
 from reviewsense.sources import KeyedTable, fs
+from reviewsense.sources.keyed_table import merged_view
 
 UPDATE_SCHEMA = T.StructType(
     [
@@ -100,12 +101,13 @@ class ChangeLogTable:
             return rows
         changes = self.spark.read.schema(VERSIONED_TABLE_SCHEMA).parquet(*folders)
         others = [c for c in rows.columns if c not in C.REVIEW_KEY]
-        # base rows carry a null received_at and lose to any delivered version
-        order = F.struct(F.col("received_at").isNotNull(), F.col("received_at"))
-        newest = rows.unionByName(changes).groupBy(*C.REVIEW_KEY).agg(
-            F.max_by(F.struct(*others), order).alias("_row")
+        # the newest delivered version per key among the changes (small),
+        # then applied to the base like a merge, without rewriting it
+        newest = changes.groupBy(*C.REVIEW_KEY).agg(
+            F.max_by(F.struct(*others), F.col("received_at")).alias("_row")
         )
-        return newest.select(*C.REVIEW_KEY, "_row.*").select(*rows.columns)
+        latest = newest.select(*C.REVIEW_KEY, "_row.*").select(*rows.columns)
+        return merged_view(rows, latest, C.REVIEW_KEY, order_col="received_at")
 
     def compact(self) -> None:
         """Fold every committed change into a new base version."""
