@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsense.llm import contamination, language, mixing, quality, secrets, simhash, token_counts, token_files
+from reviewsense.llm import contamination, language, line_dedup, mixing, personal_data, quality, secrets, simhash, token_counts, token_files
 from reviewsense.llm.common import documents
 from reviewsense.llm.spans import span_digest
 from reviewsense.session import new_work_dir
@@ -19,6 +19,16 @@ def tokenizer(name: str) -> str:
         return model.read()
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line of the corpus."""
+    return line_dedup.repeated_lines(documents(spark, folder))
+
+
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts, checksum and places."""
+    return span_digest(personal_data.personal_data(documents(spark, folder)), personal_data.KINDS)
+
+
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the item."""
     return contamination.overlaps(
