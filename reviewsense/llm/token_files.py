@@ -7,6 +7,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from reviewsense.llm.wavelet import WaveletFile, write_wavelet
 #: A file is closed once it has so many tokens.
 FILE_TOKENS = 1 << 22
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 #: Texts are encoded in groups of about so many bytes.
 GROUP_BYTES = 1 << 21
 
@@ -54,6 +55,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(model: str) -> WordEncoder:
+    """The encoder of this Python worker; its known words outlive a task."""
+    return WordEncoder(model)
+
+
 def grouped(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of about ``GROUP_BYTES`` of text (its second column)."""
     sizes = np.array([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.column(1)], dtype=np.int64)
@@ -76,7 +83,7 @@ def write_token_files(docs: DataFrame, model: str, folder: str, end_id: int = 1)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(model), array("I", [end_id]).tobytes()
+        encoder, end = word_encoder(model), array("I", [end_id]).tobytes()
         part, start, number = TaskContext.get().partitionId(), 0, 0
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root)
