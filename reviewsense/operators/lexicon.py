@@ -15,6 +15,7 @@ from reviewsense.functions import (
     polarity_class,
     polarity_value,
     strip_white_space,
+    with_term_histogram,
 )
 
 # Above this many matchable words the counter switches from an in-row set
@@ -86,11 +87,13 @@ def _matchable(classes: DataFrame) -> DataFrame:
     return classes.where(F.col("word").rlike("^[a-z]+$"))
 
 
-def collect_word_sets(classes: DataFrame, limit: int = INLINE_WORD_LIMIT) -> dict[float, list[str]] | None:
-    """The matchable words of each class, or None when there are more than ``limit``.
+def collect_word_sets(classes: DataFrame, limit: int | None = None) -> dict[float, list[str]] | None:
+    """The matchable words of each class, or None when there are more than
+    ``limit`` (``INLINE_WORD_LIMIT`` unless given).
 
     At most ``limit + 1`` rows are ever brought to the driver.
     """
+    limit = INLINE_WORD_LIMIT if limit is None else limit
     rows = _matchable(classes).select("word", "word_class").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
@@ -141,9 +144,11 @@ def add_lexicon_counts(
     ``method="inline"`` matches each row's tokens against the lexicon's word
     sets inside the row (an ``InSet`` lookup with no shuffle); the lexicon is
     a bounded dictionary, so its words are collected once and checked against
-    ``INLINE_WORD_LIMIT``. ``method="join"`` explodes tokens, joins them to the
-    lexicon and aggregates per row; it needs a unique row ``key`` and serves
-    lexicons too large to inline. ``"auto"`` picks by lexicon size.
+    ``INLINE_WORD_LIMIT``. ``method="join"`` serves lexicons too large for
+    that: it counts words inside the row, joins the word counts to the lexicon
+    and sums them per row ``key``, or without one per digest of the text, as
+    equal texts have equal counts. Both give the same rows; ``"auto"`` picks by
+    lexicon size.
     ``classes`` may also be the word sets from :func:`collect_word_sets`,
     so repeated calls (one per stream batch) collect the lexicon only once.
     """
@@ -164,34 +169,45 @@ def add_lexicon_counts(
         raise ValueError(f"unknown method {method!r}")
     if isinstance(classes, dict):
         raise ValueError("the join method needs the lexicon classes as a DataFrame")
-    if not key:
-        raise ValueError("the join method needs a unique row key")
-    key = list(key)
+    names = (C.POSITIVE_COUNT, C.NEGATIVE_COUNT, C.NEUTRAL_COUNT)
+    digest = F.struct(*key) if key else F.md5(F.col(text_col).cast("binary"))
+    keyed = df.withColumn("_text_key", digest)
+    counted = with_term_histogram(
+        keyed.select("_text_key", letter_tokens(text_col).alias("_terms")), "_terms", "_counts"
+    ).select("_text_key", F.explode_outer("_counts").alias("_count"))
+    # rows with one key hold the same words, so the largest count is each row's
+    words = counted.groupBy("_text_key", F.col("_count.term").alias("word")).agg(F.max("_count.count").alias("n"))
     hits = (
-        df.select(*key, F.explode(letter_tokens(text_col)).alias("word"))
-        .join(_matchable(classes).select("word", "word_class"), "word")
-        .groupBy(*key)
+        words.join(_matchable(classes).select("word", "word_class"), "word")
+        .groupBy(F.col("_text_key").alias("_hit_key"))
         .agg(
-            F.count_if(F.col("word_class") == C.POSITIVE).alias(C.POSITIVE_COUNT),
-            F.count_if(F.col("word_class") == C.NEGATIVE).alias(C.NEGATIVE_COUNT),
-            F.count_if(F.col("word_class") == C.NEUTRAL).alias(C.NEUTRAL_COUNT),
+            *[
+                F.sum(F.when(F.col("word_class") == code, F.col("n"))).alias(f"_{name}")
+                for name, code in zip(names, (C.POSITIVE, C.NEGATIVE, C.NEUTRAL))
+            ]
         )
     )
-    joined = df.join(hits, key, "left")
+    joined = keyed.join(hits, F.col("_text_key") == F.col("_hit_key"), "left")
     return joined.select(
-        *df.columns,
-        *[
-            F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
-            for name in (C.POSITIVE_COUNT, C.NEGATIVE_COUNT, C.NEUTRAL_COUNT)
-        ],
+        *df.columns, *[F.coalesce(F.col(f"_{name}"), F.lit(0)).cast("bigint").alias(name) for name in names]
     )
 
 
+def distinct_counts(
+    reviews: DataFrame, classes: DataFrame, id_col: str = "review_id", text_col: str = "text"
+) -> DataFrame:
+    """``id`` and the three counts, repeated rows once; no text is shuffled."""
+    counted = add_lexicon_counts(reviews.select(id_col, text_col), classes, text_col=text_col)
+    return counted.drop(text_col).distinct()
+
+
 def lexicon_hits(
     reviews: DataFrame, classes: DataFrame, id_col: str = "review_id", text_col: str = "text"
 ) -> DataFrame:
-    """Per row id and word class with at least one hit: ``n`` matching occurrences."""
-    counts = add_lexicon_counts(reviews.select(id_col, text_col), classes, text_col=text_col)
+    """Per row id and word class with at least one hit: ``n`` matching occurrences.
+
+    Repeated rows count once; the text is dropped before they are removed."""
+    counts = distinct_counts(reviews, classes, id_col, text_col)
     stacked = counts.select(
         id_col,
         F.explode(

@@ -20,10 +20,17 @@ def labelled_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
+def counted_reviews(raw: DataFrame, classes: DataFrame) -> DataFrame:
+    """``review_id, label, tokens`` and the lexicon counts of distinct reviews whose
+    stars give a label. Words are counted in the row, so no text is shuffled."""
+    rows = raw.select("review_id", star_label("stars").alias("label"), "stars", "text")
+    counted = add_lexicon_counts(rows.where(F.col("label").isNotNull()), classes, text_col="text")
+    return counted.withColumn("tokens", F.size(letter_tokens("text"))).drop("text").distinct()
+
+
 def class_lexicon_profile(raw: DataFrame, classes: DataFrame) -> DataFrame:
     """Per star-derived label: review count and the sums of the three lexicon counts."""
-    counted = add_lexicon_counts(labelled_reviews(raw), classes, text_col="text")
-    return counted.groupBy("label").agg(
+    return counted_reviews(raw, classes).groupBy("label").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sum(C.POSITIVE_COUNT).alias("positive_words"),
         F.sum(C.NEGATIVE_COUNT).alias("negative_words"),
@@ -45,8 +52,10 @@ def lexicon_word_frequency(raw: DataFrame, classes: DataFrame, top: int = 20) ->
     if word_sets is not None:
         # one SQL expression for the whole list (words are [a-z]+ only)
         listed = ", ".join(f"'{w}'" for w in sorted(w for ws in word_sets.values() for w in ws))
-        tokens = F.expr(f"filter(_tokens, t -> t IN ({listed}))")
-        base = labelled_reviews(raw).withColumn("_tokens", letter_tokens("text"))
+        rows = raw.select("review_id", "stars", star_label("stars").alias("label"), letter_tokens("text").alias("_tokens"))
+        matched = F.expr(f"filter(_tokens, t -> t IN ({listed}))").alias("_matched")
+        base = rows.where(F.col("label").isNotNull()).select("review_id", "stars", "label", matched).distinct()
+        tokens = F.col("_matched")
     else:
         base = labelled_reviews(raw)
     hits = (
@@ -137,12 +146,12 @@ def lexicon_coverage(raw: DataFrame, classes: DataFrame) -> DataFrame:
     ``hit_share`` = hit_tokens / tokens. A low share means the three counts
     carry little signal for that class.
     """
-    counted = add_lexicon_counts(labelled_reviews(raw), classes, text_col="text")
+    counted = counted_reviews(raw, classes)
     hits = F.col(C.POSITIVE_COUNT) + F.col(C.NEGATIVE_COUNT) + F.col(C.NEUTRAL_COUNT)
     summary = counted.groupBy("label").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(hits > 0).alias("reviews_with_hit"),
-        F.sum(F.size(letter_tokens("text"))).cast("bigint").alias("tokens"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
         F.sum(hits).cast("bigint").alias("hit_tokens"),
     )
     share = F.when(F.col("tokens") > 0, F.col("hit_tokens") / F.col("tokens"))

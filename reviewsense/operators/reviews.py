@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,19 +65,33 @@ def _key_is_null():
     return F.col("review_id").isNull() | F.col("date").isNull() | F.col("business_id").isNull()
 
 
-def prepare_reviews(raw: DataFrame, classes: DataFrame, *, dedupe: bool = True) -> DataFrame:
+_COUNTS = (C.POSITIVE_COUNT, C.NEGATIVE_COUNT, C.NEUTRAL_COUNT)
+#: Decides between different rows with one key: the greatest in this order stays.
+_PRECEDENCE = ("label", "stars", *_COUNTS, "user_id", "body")
+
+
+def prepare_reviews(
+    raw: DataFrame, classes: DataFrame, columns: Sequence[str] = C.REVIEW_TABLE_COLUMNS
+) -> DataFrame:
     """Rows of the review table built from raw reviews.
 
     Drops rows whose stars give no label and rows with a null key column
-    (see :func:`prepare_rejects`), keeps one row per key
-    ``(review_id, date, business_id)`` and adds the three lexicon counts.
+    (see :func:`prepare_rejects`), adds the three lexicon counts and keeps one
+    row per key ``(review_id, date, business_id)``: of different rows with one
+    key the same one on every run. Only the columns that ``columns`` needs are
+    read and shuffled, so a caller that wants labels alone reads no text.
     """
     rows = _labelled(raw).where(~_key_is_null())
-    if dedupe:
-        # rows sharing a key are exact copies, so whole-row distinct keeps one per key
-        rows = rows.distinct()
-    counted = add_lexicon_counts(rows, classes, text_col="body")
-    return counted.select(*C.REVIEW_TABLE_COLUMNS)
+    wanted = [i for i, c in enumerate(_PRECEDENCE) if c in columns]
+    held = _PRECEDENCE[: wanted[-1] + 1] if wanted else ()
+    if set(held) & set(_COUNTS):
+        rows = add_lexicon_counts(rows, classes, text_col="body")
+    if not held:
+        return rows.select(*C.REVIEW_KEY).distinct().select(*columns)
+    # whole-row distinct first: exact copies, the usual case, combine before the shuffle
+    copies = rows.select(*C.REVIEW_KEY, *held).distinct()
+    kept = copies.groupBy(*C.REVIEW_KEY).agg(F.max(F.struct(*held)).alias("_row"))
+    return kept.select(*C.REVIEW_KEY, "_row.*").select(*columns)
 
 
 def prepare_rejects(raw: DataFrame) -> DataFrame:
@@ -104,8 +120,8 @@ def latest_versions(updates: DataFrame, order_col: str = "received_at") -> DataF
 
     The key uses the date as delivered text (null is its own value). Rows
     sharing ``review_id`` and ``order_col`` are identical, so there is no tie.
-    ``max_by`` over a struct is a hash aggregate with map-side partial
-    aggregation: no sort, and a hot key collapses before the shuffle.
+    ``max_by`` over a struct sorts within each task, but it also combines there,
+    so a hot key collapses before the shuffle.
     """
     others = [c for c in updates.columns if c not in C.REVIEW_KEY]
     agg = updates.groupBy(*C.REVIEW_KEY).agg(

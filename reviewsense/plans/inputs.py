@@ -6,8 +6,11 @@ The folder holds ``reviews``, ``review_updates``, ``lexicon`` and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewsense import config as C
 from reviewsense.operators.lexicon import lexicon_classes
 from reviewsense.operators.reviews import prepare_reviews
 from reviewsense.sources import read_table
@@ -33,6 +36,8 @@ def word_classes(spark: SparkSession, folder: str) -> DataFrame:
     return lexicon_classes(lexicon(spark, folder))
 
 
-def review_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows review ingest stores, computed without writing them."""
-    return prepare_reviews(raw_reviews(spark, folder), word_classes(spark, folder))
+def review_table(
+    spark: SparkSession, folder: str, columns: Sequence[str] = C.REVIEW_TABLE_COLUMNS
+) -> DataFrame:
+    """The rows review ingest stores, computed without writing them; only ``columns``."""
+    return prepare_reviews(raw_reviews(spark, folder), word_classes(spark, folder), columns)

@@ -28,6 +28,11 @@ from reviewsense.sources import (
 )
 
 
+#: Columns of the review table that label counts need, and those of word counts.
+LABELLED = (*C.REVIEW_KEY, "label")
+COUNTED = (*LABELLED, "stars", C.POSITIVE_COUNT, C.NEGATIVE_COUNT, C.NEUTRAL_COUNT)
+
+
 # -- lexicon -------------------------------------------------------------------
 def lexicon_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Word-to-class map built from the polarity lexicon."""
@@ -47,19 +52,24 @@ def lexicon_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Lexicon hits per review and word class."""
-    raw = rv.distinct_reviews(inputs.raw_reviews(spark, folder).select("review_id", "text"))
-    return lex.lexicon_hits(raw, inputs.word_classes(spark, folder))
+    return lex.lexicon_hits(inputs.raw_reviews(spark, folder), inputs.word_classes(spark, folder))
 
 
 def lexicon_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Positive, negative and neutral lexicon word counts of every distinct review."""
-    raw = rv.distinct_reviews(inputs.raw_reviews(spark, folder).select("review_id", "text"))
-    counted = lex.add_lexicon_counts(raw, inputs.word_classes(spark, folder), text_col="text")
+    counted = lex.distinct_counts(inputs.raw_reviews(spark, folder), inputs.word_classes(spark, folder))
     return counted.select(
         "review_id", "positive_word_counts", "negative_word_counts", "neutral_word_counts"
     )
 
 
+def lexicon_counts_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of :func:`lexicon_counts` by the join that serves very large lexicons."""
+    raw = inputs.raw_reviews(spark, folder).select("review_id", "text")
+    counted = lex.add_lexicon_counts(raw, inputs.word_classes(spark, folder), text_col="text", method="join")
+    return counted.drop("text").distinct()
+
+
 def class_lexicon_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews and lexicon word totals per star-derived class."""
     return profiles.class_lexicon_profile(
@@ -115,17 +125,17 @@ def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 # -- the stored table ------------------------------------------------------------
 def lexicon_rule_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-based class from lexicon counts beside each stored label."""
-    return profiles.rule_prediction(inputs.review_table(spark, folder))
+    return profiles.rule_prediction(inputs.review_table(spark, folder, COUNTED))
 
 
 def business_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts, mean stars and lexicon totals per business."""
-    return profiles.business_sentiment_profile(inputs.review_table(spark, folder))
+    return profiles.business_sentiment_profile(inputs.review_table(spark, folder, COUNTED))
 
 
 def corpus_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Stored reviews per sentiment class."""
-    return inputs.review_table(spark, folder).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    return inputs.review_table(spark, folder, LABELLED).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
 # -- sources, sinks and the keyed table ---------------------------------------------
@@ -179,12 +189,12 @@ def rerun_ingest_idempotent(spark: SparkSession, folder: str) -> DataFrame:
 # -- balance, weights, sampling and splits --------------------------------------------
 def balance_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Oversampling target and per-class fractions of the stored reviews."""
-    return sampling.balance_plan(inputs.review_table(spark, folder))
+    return sampling.balance_plan(inputs.review_table(spark, folder, LABELLED))
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Inverse-frequency class weights of the stored reviews."""
-    return sampling.class_weights(inputs.review_table(spark, folder))
+    return sampling.class_weights(inputs.review_table(spark, folder, LABELLED))
 
 
 def sample_with_replacement(
@@ -203,24 +213,24 @@ def balance_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def oversample_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable per-review copy numbers that balance the classes."""
-    return sampling.oversample_keyed(inputs.review_table(spark, folder)).select(
+    return sampling.oversample_keyed(inputs.review_table(spark, folder, LABELLED)).select(
         *C.REVIEW_KEY, "copy", "label"
     )
 
 
 def split_random(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded random 80/20 split of the stored reviews."""
-    return sampling.split_random(inputs.review_table(spark, folder)).select(*C.REVIEW_KEY, "is_test")
+    return sampling.split_random(inputs.review_table(spark, folder, C.REVIEW_KEY)).select(*C.REVIEW_KEY, "is_test")
 
 
 def split_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable 80/20 split by a salted hash of the review id."""
-    return sampling.split_keyed(inputs.review_table(spark, folder)).select(*C.REVIEW_KEY, "is_test")
+    return sampling.split_keyed(inputs.review_table(spark, folder, C.REVIEW_KEY)).select(*C.REVIEW_KEY, "is_test")
 
 
 def cv_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Three repeatable cross-validation folds of the training reviews."""
-    train = sampling.split_keyed(inputs.review_table(spark, folder)).where(~F.col("is_test"))
+    train = sampling.split_keyed(inputs.review_table(spark, folder, C.REVIEW_KEY)).where(~F.col("is_test"))
     return sampling.add_folds(train).select(*C.REVIEW_KEY, "fold")
 
 
@@ -231,7 +241,7 @@ def leakage_check(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- evaluation ------------------------------------------------------------------------
 def _rule_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.rule_prediction(inputs.review_table(spark, folder))
+    return profiles.rule_prediction(inputs.review_table(spark, folder, COUNTED))
 
 
 def eval_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,10 +454,7 @@ def publish_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def _trained_for_scoring(spark: SparkSession, folder: str):
     classes = inputs.word_classes(spark, folder)
-    result = training.train_and_evaluate(
-        spark, inputs.review_table(spark, folder), classes, saving=False
-    )
-    return result.model, classes
+    return training.train_model(inputs.review_table(spark, folder)), classes
 
 
 def score_new_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,7 +486,12 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Tuned, refitted and evaluated class-weighted logistic regression."""
-    chosen, result = training.tune_and_evaluate(spark, inputs.review_table(spark, folder))
+    chosen, result = training.tune_and_evaluate(
+        spark,
+        inputs.review_table(spark, folder),
+        classes=inputs.word_classes(spark, folder),
+        publish_to=new_work_dir(spark, "published-model"),
+    )
     s = chosen.setting
     return spark.createDataFrame(
         [(s.reg_param, s.elastic_net, s.max_iter, chosen.mean_f1, result.test_rows, result.accuracy, result.f1)],

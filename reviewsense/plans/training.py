@@ -19,18 +19,19 @@ from reviewsense.models.featurizer import fit_featurizer
 from reviewsense.models.store import load_model, save_model
 from reviewsense.operators import evaluation, sampling
 from reviewsense.operators.lexicon import add_lexicon_counts
+from reviewsense.session import reliable
 
 
 @dataclass
 class Split:
-    """Keyed train/test sides of the review table (both cached)."""
+    """Train and test sides of the review table, read from one cached table."""
 
     train: DataFrame
     test: DataFrame
+    marked: DataFrame
 
     def release(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        self.marked.unpersist()
 
 
 def keyed_split(table: DataFrame, method: str = "keyed", seed: int = C.SPLIT_SEED) -> Split:
@@ -42,9 +43,12 @@ def keyed_split(table: DataFrame, method: str = "keyed", seed: int = C.SPLIT_SEE
         sided = sampling.split_random(table, seed=seed)
     else:
         raise ValueError(f"unknown split method {method!r}")
-    train = sided.where(~F.col("is_test")).drop("is_test").persist()
-    test = sided.where(F.col("is_test")).drop("is_test").persist()
-    return Split(train, test)
+    # A random draw may differ when it is computed again, so it is stored once:
+    # every row then lies on exactly one side.
+    marked = reliable(sided)
+    return Split(
+        marked.where(~F.col("is_test")).drop("is_test"), marked.where("is_test").drop("is_test"), marked
+    )
 
 
 def training_rows(
@@ -133,6 +137,19 @@ def train_and_evaluate(
     return publish(spark, result, classes, publish_to, saving)
 
 
+def train_model(
+    table: DataFrame, model_name: str = M.LOGISTIC_REGRESSION, balance: bool = True
+) -> PipelineModel:
+    """The model of :func:`train_and_evaluate`, without scoring the test side."""
+    split = keyed_split(table)
+    rows = training_rows(split.train, balance=balance).persist()
+    try:
+        return M.fit_classifier(rows, model_name).model
+    finally:
+        rows.unpersist()
+        split.release()
+
+
 def compare_classifiers(
     spark: SparkSession, table: DataFrame, balance: bool = True
 ) -> list[Evaluation]:
@@ -168,10 +185,18 @@ def grid_search(
 
 
 def tune_and_evaluate(
-    spark: SparkSession, table: DataFrame, grid=tuning.DEFAULT_GRID, **kwargs
+    spark: SparkSession,
+    table: DataFrame,
+    grid=tuning.DEFAULT_GRID,
+    classes: DataFrame | None = None,
+    publish_to: str | None = None,
+    saving: bool = True,
+    **kwargs,
 ) -> tuple[tuning.GridResult, Evaluation]:
     """Balance and weight the training side, choose the setting with the best
-    mean fold F1, refit it on all training rows and evaluate on the test side."""
+    mean fold F1, refit it on all training rows and evaluate on the test side.
+    With ``publish_to`` and the lexicon ``classes`` the model is saved there if
+    it passes the gate of :func:`publish`."""
     split = keyed_split(table)
     rows = sampling.add_folds(training_rows(split.train, balance=True, weighted=True)).persist()
     results = tuning.grid_search(rows, grid=grid, **kwargs)
@@ -185,7 +210,8 @@ def tune_and_evaluate(
         maxIter=chosen.setting.max_iter,
     )
     rows.unpersist()
-    return chosen, evaluate(M.LOGISTIC_REGRESSION, trained.model, split.test)
+    result = evaluate(M.LOGISTIC_REGRESSION, trained.model, split.test)
+    return chosen, publish(spark, result, classes, publish_to, saving)
 
 
 def naive_bayes_parameters(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -249,5 +275,6 @@ __all__ = [
     "score_stored",
     "score_texts",
     "train_and_evaluate",
+    "train_model",
     "tune_and_evaluate",
 ]

@@ -130,20 +130,19 @@ def merged_view(
     """``current`` with ``rows`` (one per key) applied, without writing anything.
 
     A delivered row replaces the stored row with its key; with ``order_col``
-    only when the stored order value is null or not newer. The stored side
-    is only anti-joined against the delivered keys, so when the delivery is
-    small the join is broadcast and the stored rows are not shuffled.
+    only when the stored order value is null or not newer. Stored rows are
+    only joined to delivered keys, in joins that can broadcast the delivery:
+    while it is small, no stored row is shuffled.
     """
     key = list(key)
     winners = rows
     if order_col is not None:
         stored = current.select(*key, F.col(order_col).alias("_stored_order"))
-        winners = (
-            rows.join(stored, key, "left")
-            .where(
-                F.col("_stored_order").isNull() | (F.col(order_col) >= F.col("_stored_order"))
-            )
-            .drop("_stored_order")
+        stale = (
+            stored.join(rows.select(*key, order_col), key)
+            .where(F.col("_stored_order") > F.col(order_col))
+            .select(*key)
         )
+        winners = rows.join(stale, key, "left_anti")
     kept = current.join(winners.select(*key), key, "left_anti")
     return kept.unionByName(winners.select(*current.columns))

@@ -30,13 +30,13 @@ def run_class_counts(
     source_path: str,
     table_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> KeyedTable:
     """Consume the review files available under ``source_path``; return the counts table."""
     table = counts_table(spark, table_path)
     stream = (
         spark.readStream.schema(C.RAW_REVIEW_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
         .parquet(source_path)
     )
     labelled = stream.select("review_id", star_label("stars").alias("label")).where(

@@ -6,8 +6,9 @@ deduplication. There is no watermark: delivery files may be picked up in any
 order, and a watermark would silently drop rows older than it. The state
 therefore keeps every (review id, delivery time) key seen; for long-running
 streams use the RocksDB state store provider, which keeps it on local disk
-and checkpoints it incrementally. Scored rows go to a Parquet file sink,
-whose own log makes each row appear exactly once across restarts.
+and checkpoints it incrementally. Each batch is scored like any table, with a
+lexicon of any size, and written to a folder named by the batch; a batch that
+runs again after a restart replaces its own folder, so each row appears once.
 """
 
 from __future__ import annotations
@@ -27,34 +28,30 @@ def run_scoring_stream(
     model_location: str,
     output_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score every delivery file available under ``source_path``; return the output table."""
     model, classes = load_model(spark, model_location)
-    word_sets = collect_word_sets(classes)
-    if word_sets is None:
-        raise ValueError("lexicon too large to score inside a stream")
+    lexicon = collect_word_sets(classes) or classes
     stream = (
         spark.readStream.schema(UPDATE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
         .parquet(source_path)
     )
     distinct = stream.dropDuplicates(["review_id", "received_at"])
-    rows = add_lexicon_counts(
-        distinct.select("review_id", "received_at", F.col("text").alias("body")),
-        word_sets,
-        text_col="body",
-    )
-    scored = M.score(model, rows).select(
-        "review_id", "received_at", "prediction", *M.PROBABILITY_COLUMNS
-    )
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("review_id", "received_at", F.col("text").alias("body"))
+        scored = M.score(model, add_lexicon_counts(rows, lexicon, text_col="body"))
+        scored.select("review_id", "received_at", "prediction", *M.PROBABILITY_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(f"{output_path}/batch={batch_id}")
+
     query = (
-        scored.writeStream.format("parquet")
-        .option("path", output_path)
+        distinct.writeStream.foreachBatch(score_batch)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output_path)
+    return spark.read.parquet(output_path).drop("batch")

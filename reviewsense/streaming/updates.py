@@ -138,13 +138,13 @@ def apply_update_stream(
     lexicon: DataFrame,
     table_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     compact_every: int = 8,
 ) -> ChangeLogTable:
     """Consume every delivery file available under ``source_path`` and return the table.
 
     Runs with an available-now trigger: it processes what is there, in
-    batches of ``max_files_per_trigger`` files, and stops. Run it again
+    batches of ``max_files_per_trigger`` files (all at once unless given), and stops. Run it again
     (same checkpoint) when more deliveries have arrived.
     """
     table = ChangeLogTable(spark, table_path)
@@ -158,7 +158,7 @@ def apply_update_stream(
 
     stream = (
         spark.readStream.schema(UPDATE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
         .parquet(source_path)
     )
     query = (
