@@ -15,7 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from reviewsense.llm.token_files import grouped
+from reviewsense.llm.token_files import byte_symbols, grouped
 
 #: The pieces that byte-level BPE merges in, as its tokenizers define them.
 PIECES = regex.compile(
@@ -29,13 +29,6 @@ TOGETHER = -(1 << 50)
 NONE = np.int64(1 << 40)
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in the vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b if b in plain else next(others)) for b in range(256)]
-
-
 class TokenCounter:
     """Token counts as the tokenizer of ``model`` (its JSON) gives them."""
 

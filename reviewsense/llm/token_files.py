@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -28,10 +29,24 @@ KNOWN_WORDS = 600_000
 GROUP_BYTES = 1 << 21
 
 
+#: Words of unaccented or precomposed Latin letters, with a full stop or comma.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+PROBES = ("Word", "Größe.", "ÉTÉ,", "a", "thorinthedbleing")
+
+
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b if b in plain else next(others)) for b in range(256)]
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers that part words at white space.
 
-    Each different word is encoded once by the tokenizer and remembered.
+    Each different word is encoded once by the tokenizer and remembered. Plain
+    words skip the tokenizer's normalisation and cutting, which take most of its
+    time, and go to its model at once, if both ways agree on ``PROBES``.
     """
 
     def __init__(self, model: str):
@@ -41,17 +56,34 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {"": b""}
+        self.symbols = byte_symbols()
+        self.direct = False
+        whole = [self._ids([w])[0] for w in PROBES]
+        self.direct = True
+        self.direct = whole == [self._ids([w])[0] for w in PROBES]
+
+    def _piece(self, piece: str) -> bytes:
+        if piece not in self.pieces:
+            told = "".join(map(self.symbols.__getitem__, piece.encode()))
+            self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(told)]).tobytes()
+        return self.pieces[piece]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        plain = [PLAIN.fullmatch(w) if self.direct else None for w in words]
+        others = iter(self.tokenizer.encode_batch_fast([w for w, m in zip(words, plain) if not m], add_special_tokens=False))
+        return [
+            self._piece(m[1].lower()) + self._piece(m[2]) if m else array("I", next(others).ids).tobytes() for m in plain
+        ]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         split = [t.split() for t in texts]
         new = set().union(*split) - self.known.keys()
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {}
+            self.known, self.pieces = {}, {"": b""}
             new = set().union(*split)
-        new = list(new)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+        self.known.update(zip(new, self._ids([w.decode() for w in new])))
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 

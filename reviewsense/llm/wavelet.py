@@ -33,9 +33,9 @@ def write_wavelet(out: BinaryIO, tokens: np.ndarray, docs: pa.Table, bits: int)
     with pa.ipc.new_stream(sink, docs.schema) as stream:
         stream.write_table(docs)
     parts = [pack.compress(sink.getvalue().to_pybytes())]
-    levels, order = [], tokens
+    levels, order = [], tokens.astype(np.uint16 if bits <= 16 else np.uint32)
     for level in range(bits - 1, -1, -1):
-        ones = (order >> level & 1).astype(bool)
+        ones = (order & order.dtype.type(1 << level)) != 0
         packed = np.packbits(ones, bitorder="little")
         before = [0]
         for at in range(0, len(packed), BLOCK // 8):
