@@ -48,6 +48,20 @@ def ingest_reviews_json(
     return ingest_reviews(spark, read_reviews_json(spark, json_path), lexicon, table_path)
 
 
+def copy_table(
+    rows: DataFrame, format: str, options: dict[str, str], mode: str = "errorifexists"
+) -> DataFrame:
+    """Write ``rows`` through any Spark connector and read them back from there.
+
+    ``format`` and ``options`` go to the connector as they are (``path`` for file
+    formats, ``url`` and ``dbtable`` for JDBC, and so on), for writing and for
+    reading. With ``mode="overwrite"`` a second copy replaces the first.
+    """
+    spark = rows.sparkSession
+    rows.write.format(format).options(**options).mode(mode).save()
+    return spark.read.format(format).options(**options).load().select(*rows.columns)
+
+
 def upsert_review_updates(
     spark: SparkSession, updates: DataFrame, lexicon: DataFrame, table_path: str
 ) -> IngestResult:

@@ -170,6 +170,12 @@ def upsert_review_updates(spark: SparkSession, folder: str) -> DataFrame:
     return result.table.read()
 
 
+def copy_review_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged review table copied into an ORC store and read back from it."""
+    merged = upsert_review_updates(spark, folder)
+    return jobs.copy_table(merged, "orc", {"path": new_work_dir(spark, "review-copy")})
+
+
 def rerun_ingest_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest stopped before its commit, then run in full twice; return the table.
 
@@ -350,6 +356,11 @@ def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return _prediction_columns(M.score(model, split.test))
 
 
+def model_accuracy_by_business(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and weighted F1 per business and without it, for the logistic regression."""
+    return evaluation.metrics_by_group(train_logistic(spark, folder), "business_id")
+
+
 def train_logistic_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Class-weighted logistic regression fitted on the training side, test predictions."""
     model, split = _train_logistic(spark, folder, weighted=True)

@@ -75,3 +75,22 @@ def test_a_small_delivery_does_not_shuffle_the_base(spark, scratch):
     assert "BroadcastHashJoin" in base_join and "LeftAnti" in base_join
     changed = {r["id"]: r["v"] for r in merged.where("v != 'old'").collect()}
     assert changed == {1: "new", 90_000: "new"} and merged.count() == 20_001
+
+
+def test_metrics_per_group_and_without_it(spark):
+    from reviewsense.operators import evaluation
+
+    rows = [("a", 1.0, 1.0), ("a", 0.0, 1.0), ("b", 2.0, 2.0), ("b", 2.0, 0.0), ("b", 1.0, 1.0), (None, 0.0, 2.0)]
+    table = spark.createDataFrame(rows, "g string, label double, prediction double")
+    for r in evaluation.metrics_by_group(table, "g").collect():
+        own = evaluation.eval_metrics(table.where(F.col("g").eqNullSafe(F.lit(r["g"])))).first()
+        rest = evaluation.eval_metrics(table.where(~F.col("g").eqNullSafe(F.lit(r["g"])))).first()
+        assert tuple(r)[1:] == pytest.approx((own["rows"], own["accuracy"], own["f1"], rest["accuracy"], rest["f1"]))
+    (alone,) = evaluation.metrics_by_group(table.where("g = 'a'"), "g").collect()
+    assert alone["accuracy_without"] is None and alone["f1_without"] is None
+
+
+def test_copy_through_another_format(spark, odd):
+    merged = queries.upsert_review_updates(spark, odd)
+    copied = queries.copy_review_table(spark, odd)
+    assert copied.dtypes == merged.dtypes and rows(copied) == rows(merged)
