@@ -3,64 +3,85 @@
 Lines are sets of lower-case words; two match at a Jaccard similarity of
 ``least`` or more. Words are ordered by rarity, and two matching lines must
 share one of the few rarest words of each (the prefix). Lines that share one
-are paired if their lengths, the word's positions and a 64-bit summary of
+are paired if their lengths, the word's positions and 64 parities of
 their words allow a match; the pairs left are compared word by word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsense.llm.common import fresh, settle
-from reviewsense.llm.token_files import KNOWN_WORDS, grouped
+from reviewsense.llm.token_files import grouped
 
 #: Counters of word hashes that tell rare words from frequent ones.
 COUNTERS = 1 << 16
-#: Rarest words by which a line is first compared with the word's first line.
-LEADING = 3
-
-
-class LineReader:
-    """Words of lines as 32-bit hashes."""
-
-    def __init__(self):
-        self.known: dict[str, int] = {}
-
-    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Text, line number and word count of each line that has words; all words."""
-        owner, number, held = [], [], []
-        for i, text in enumerate(texts):
-            for k, line in enumerate(text.lower().split("\n")):
-                found = line.split()
-                if found:
-                    owner.append(i)
-                    number.append(k)
-                    held.append(found)
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        known, digest = self.known, xxhash.xxh32_intdigest
-        for word in set().union(*held) - known.keys():
-            known[word] = digest(word.encode())
-        size = np.array([len(x) for x in held], np.int64)
-        flat = np.fromiter((known[w] for x in held for w in x), np.uint32, int(size.sum()))
-        return np.array(owner, np.int64), np.array(number, np.int32), size, flat
+#: Lines that share a word of their prefixes before a few of them lead.
+CROWD = 1024
+#: Lines of such a word that the others are first compared with.
+LEADERS = 16
+
+
+#: Base of the word hashes and its inverse, modulo 2^64.
+BASE, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
+#: Words that are hashed at a time.
+WORDS_AT_ONCE = 1 << 14
+
+
+@lru_cache(maxsize=2)
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2^64."""
+    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)), dtype=np.uint64)
+
+
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each word ``raw[start:end]``, from running sums over the bytes."""
+    found = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), WORDS_AT_ONCE):
+        a, b = starts[at : at + WORDS_AT_ONCE], ends[at : at + WORDS_AT_ONCE]
+        part = raw[a[0] : b[-1]].astype(np.uint64) + np.uint64(1)
+        longest = 1 << max(18, len(part).bit_length())
+        sums = np.append(np.uint64(0), np.cumsum(part * powers(BASE, longest)[: len(part)]))
+        found[at : at + WORDS_AT_ONCE] = (sums[b - a[0]] - sums[a - a[0]]) * powers(INVERSE, longest)[a - a[0]]
+    found = (found ^ found >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    found = (found ^ found >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
+    return found ^ found >> np.uint64(32)
+
+
+def read_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, line number and word count of each line that has words; hashes of all words.
+
+    Words are parted by ASCII white space.
+    """
+    lower = [(t or "").lower().encode() for t in texts.to_pylist()]
+    raw = np.frombuffer(b"\n".join([*lower, b""]), np.uint8)
+    inside = np.concatenate([[False], (raw != 32) & ((raw < 9) | (raw > 13))])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    line_ends = np.flatnonzero(raw == 10)
+    size = np.diff(np.searchsorted(starts, line_ends), prepend=0)
+    last = np.searchsorted(line_ends, np.cumsum([len(t) + 1 for t in lower]) - 1)
+    lines = np.diff(last, prepend=-1)
+    owner = np.repeat(np.arange(len(lower)), lines)
+    number = np.arange(len(line_ends)) - np.repeat(last - lines + 1, lines)
+    held = size > 0
+    return owner[held], number[held].astype(np.int32), size[held], word_hashes(raw, starts, ends)
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
     """Place of each counter, from the least used to the most, over all lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, counts = LineReader(), np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for some in grouped(batch):
-                flat = reader.read([t or "" for t in some.column(1).to_pylist()])[3]
-                counts += np.bincount(flat >> 16, minlength=COUNTERS)
+                counts += np.bincount((read_lines(some.column(1))[3] >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
@@ -73,46 +94,43 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return place
 
 
-def line_sets(docs: DataFrame, place: np.ndarray) -> DataFrame:
-    """Each line with words: ``doc_id, line, id, n, bits, words``.
+def line_sets(docs: DataFrame, place: np.ndarray | None = None) -> DataFrame:
+    """Each line with words: ``doc_id, line, id`` and, given ``place``, ``n, bits, words``.
 
-    ``words`` are the different words, rarest first; ``id`` depends on them only.
+    ``id`` depends on the line's words only. ``words`` are the ``n`` different
+    words, rarest first. Each of them flips one of the 64 ``bits``, so the bits
+    in which two lines differ are never more than the words that only one has.
     """
 
+    def sets(size: np.ndarray, flat: np.ndarray) -> list[pa.Array]:
+        own = flat >> np.uint64(32)
+        line = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+        keys = np.sort(line << np.uint64(48) | place[own >> np.uint64(16)] << np.uint64(32) | own)
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        line, word = keys >> np.uint64(48), keys & np.uint64(0xFFFFFFFF)
+        starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+        bits = np.bitwise_xor.reduceat(np.uint64(1) << (word & np.uint64(63)), starts)
+        offsets = np.append(starts, len(word)).astype(np.int32)
+        words = pa.ListArray.from_arrays(offsets, pa.array(word.astype(np.uint32).view(np.int32)))
+        return [pa.array(np.diff(offsets)), pa.array(bits.view(np.int64)), words]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = LineReader()
         for batch in batches:
             for some in grouped(batch):
-                owner, number, size, flat = reader.read([t or "" for t in some.column(1).to_pylist()])
+                owner, number, size, flat = read_lines(some.column(1))
                 ends = np.cumsum(size)
                 for at in range(0, len(size), 1 << 16):
                     part = slice(at, at + (1 << 16))
-                    own = flat[ends[at] - size[at] : ends[part][-1]].astype(np.uint64)
-                    line = np.repeat(np.arange(len(size[part]), dtype=np.uint64), size[part])
-                    keys = np.unique(line << np.uint64(48) | place[own >> np.uint64(16)] << np.uint64(32) | own)
-                    line, word = (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64(0xFFFFFFFF)
-                    starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-                    mixed = (word + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-                    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-                    mixed ^= mixed >> np.uint64(32)
-                    bits = np.bitwise_or.reduceat(np.uint64(1) << (mixed & np.uint64(63)), starts)
-                    offsets = np.append(starts, len(word)).astype(np.int32)
-                    yield pa.record_batch(
-                        [
-                            some.column(0).take(pa.array(owner[part])),
-                            pa.array(number[part]),
-                            pa.array(np.add.reduceat(mixed, starts).view(np.int64)),
-                            pa.array(np.diff(offsets)),
-                            pa.array(bits.view(np.int64)),
-                            pa.ListArray.from_arrays(offsets, pa.array(word.astype(np.uint32).view(np.int32))),
-                        ],
-                        ["doc_id", "line", "id", "n", "bits", "words"],
-                    )
+                    own = flat[ends[at] - size[at] : ends[part][-1]]
+                    ids = np.add.reduceat(own, ends[part] - size[part] - (ends[at] - size[at]))
+                    columns = [some.column(0).take(pa.array(owner[part])), pa.array(number[part]), pa.array(ids.view(np.int64))]
+                    if place is not None:
+                        columns += sets(size[part], own)
+                    yield pa.record_batch(columns, ["doc_id", "line", "id", "n", "bits", "words"][: len(columns)])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, line int, id long, n int, bits long, words array<int>"
-    )
+    more = "" if place is None else ", n int, bits long, words array<int>"
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, line int, id long{more}")
 
 
 def _needed(n: Column, m: Column, least: float) -> Column:
@@ -121,12 +139,11 @@ def _needed(n: Column, m: Column, least: float) -> Column:
 
 
 def _may_match(least: float) -> Column:
-    """Whether line ``x`` may match the earlier line ``y`` by their shared word."""
+    """Whether lines ``x`` and ``y`` may match, by the first word that they share."""
     n, m = F.col("x.n"), F.col("y.n")
     needed = _needed(n, m, least)
     return (
-        (F.col("y.first") < F.col("x.first"))
-        & (F.least(n, m) >= F.greatest(n, m) * least - 1e-9)
+        (F.least(n, m) >= F.greatest(n, m) * least - 1e-9)
         & (F.least(n - F.col("x.at"), m - F.col("y.at")) >= needed)
         & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= n + m - 2 * needed)
     )
@@ -150,30 +167,38 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     words stay and are not counted. Null texts are empty. Rows that share a
     ``doc_id`` make one row.
     """
-    place = rarity(docs)
-    lines = line_sets(docs, place)
     sets = settle(
-        lines.groupBy("id").agg(
+        line_sets(docs, rarity(docs)).groupBy("id").agg(
             F.min(F.struct("doc_id", "line")).alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("words").alias("words")
         ),
         "line-sets",
     )
+    # Of two matching lines, the shorter one shares more than ``least`` of its words.
     prefix = F.col("n") - F.ceil(F.col("n") * least - 1e-9).cast("int") + 1
+    short_prefix = F.col("n") - _needed(F.col("n"), F.col("n"), least).cast("int") + 1
 
     def keyed(rows: DataFrame, longest: Column) -> DataFrame:
-        return rows.select("id", "first", "n", "bits", F.posexplode(F.slice("words", F.lit(1), longest)).alias("at", "word"))
-
-    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = later.alias("x").join(earlier.alias("y"), (F.col("x.word") == F.col("y.word")) & _may_match(least))
-        return joined.select(F.col("x.id").alias("later"), F.col("y.id").alias("earlier"))
-
-    # Most lines of a large group of near copies match the first line that has
-    # one of their rarest words; only the others are compared with all.
-    leading = keyed(sets, F.least(prefix, F.lit(LEADING)))
-    leaders = leading.groupBy("word").agg(F.min(F.struct("first", "id", "n", "bits", "at")).alias("lead")).select("word", "lead.*")
-    near = settle(_matched(pairs(leading, leaders), sets, least), "line-matches")
-    rest = sets.join(near, "id", "left_anti")
-    others = _matched(pairs(keyed(rest, prefix), keyed(sets, prefix)), sets, least)
+        return rows.select("*", F.posexplode(F.slice("words", F.lit(1), longest)).alias("at", "word")).drop("words")
+
+    def pairs(x: DataFrame, y: DataFrame, condition: Column) -> DataFrame:
+        joined = x.alias("x").join(y.alias("y"), (F.col("x.word") == F.col("y.word")) & condition & _may_match(least))
+        later = F.col("x.first") > F.col("y.first")
+        x_id, y_id = F.col("x.id"), F.col("y.id")
+        return joined.select(F.when(later, x_id).otherwise(y_id).alias("later"), F.when(later, y_id).otherwise(x_id).alias("earlier"))
+
+    # Words that very many lines share are signs of a large group of near copies.
+    # Their lines are dealt to LEADERS parts, and the first of each part leads.
+    # Most lines match a leader; only the others are compared with all.
+    shared = sets.select(F.explode(F.slice("words", F.lit(1), prefix)).alias("word")).groupBy("word").count()
+    crowded = settle(shared.where(F.col("count") >= CROWD).select("word"), "line-words")
+    held = keyed(sets, prefix).join(crowded, "word")
+    leaders = held.groupBy("word", F.pmod("id", F.lit(LEADERS)).alias("part")).agg(F.min(F.struct("first", "id", "n", "bits", "at")).alias("lead"))
+    leaders = leaders.select("word", "lead.*")
+    near = settle(_matched(pairs(held, leaders, F.col("x.first") > F.col("y.first")), sets, least), "line-matches")
+    judged = sets.join(near.withColumn("near", F.lit(True)), "id", "left").withColumn("open", F.col("near").isNull()).drop("near")
+    longer = F.struct("x.n", "x.id") > F.struct("y.n", "y.id")
+    undecided = F.when(F.col("x.first") > F.col("y.first"), F.col("x.open")).otherwise(F.col("y.open"))
+    others = _matched(pairs(keyed(judged, prefix), keyed(judged, short_prefix), longer & undecided), sets, least)
     gone = settle(near.unionByName(others), "line-matches")
     known = settle(
         sets.select("id", "first").join(gone.withColumn("near", F.lit(True)), "id", "left").select(
@@ -181,7 +206,7 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
         ),
         "line-firsts",
     )
-    judged = lines.select("doc_id", "line", "id").join(known, F.col("id") == F.col("of_id"))
+    judged = line_sets(docs).join(known, F.col("id") == F.col("of_id"))
     later = F.col("near") | ~F.struct("doc_id", "line").eqNullSafe(F.col("first"))
     counted = judged.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_set(F.when(later, F.col("line")))).alias("removed")

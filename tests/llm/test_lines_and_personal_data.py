@@ -5,13 +5,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from reviewsense.llm import line_dedup, personal_data
 from reviewsense.llm.spans import span_digest
 from reviewsense.llm.tagger import Tagger
 
 
-def test_lines_that_match_an_earlier_one(make_docs):
+@pytest.mark.parametrize("crowd", [2, 30, line_dedup.CROWD])
+def test_lines_that_match_an_earlier_one(make_docs, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     rng = random.Random(13)
     vocabulary = [f"w{i}" for i in range(60)] + ["É", "the"]
     lines = [" ".join(rng.choices(vocabulary, k=rng.choice([1, 3, 4, 5, 12, 30]))) for _ in range(60)]
@@ -42,6 +46,14 @@ def test_lines_that_match_an_earlier_one(make_docs):
     assert line_dedup.repeated_lines(make_docs([])).count() == 0
 
 
+def test_equal_words_have_equal_hashes_wherever_they_stand():
+    texts = ["b a", None, "", "a\n\n\x00 \x00\x00\tA", "é" * 300_000 + " a " + "x " * 40_000, "\n"]
+    owner, number, size, found = line_dedup.read_lines(pa.array(texts))
+    words = " ".join(t or "" for t in texts).lower().encode().split()
+    assert list(zip(owner, number, size)) == [(0, 0, 2), (3, 0, 1), (3, 2, 3), (4, 0, 40_002)]
+    assert len(set(zip(words, found))) == len(set(words)) == len(set(found))
+
+
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
