@@ -173,12 +173,10 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
         ),
         "line-sets",
     )
-    # Of two matching lines, the shorter one shares more than ``least`` of its words.
     prefix = F.col("n") - F.ceil(F.col("n") * least - 1e-9).cast("int") + 1
-    short_prefix = F.col("n") - _needed(F.col("n"), F.col("n"), least).cast("int") + 1
 
-    def keyed(rows: DataFrame, longest: Column) -> DataFrame:
-        return rows.select("*", F.posexplode(F.slice("words", F.lit(1), longest)).alias("at", "word")).drop("words")
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word")).drop("words")
 
     def pairs(x: DataFrame, y: DataFrame, condition: Column) -> DataFrame:
         joined = x.alias("x").join(y.alias("y"), (F.col("x.word") == F.col("y.word")) & condition & _may_match(least))
@@ -191,14 +189,15 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     # Most lines match a leader; only the others are compared with all.
     shared = sets.select(F.explode(F.slice("words", F.lit(1), prefix)).alias("word")).groupBy("word").count()
     crowded = settle(shared.where(F.col("count") >= CROWD).select("word"), "line-words")
-    held = keyed(sets, prefix).join(crowded, "word")
+    held = keyed(sets).join(crowded, "word")
     leaders = held.groupBy("word", F.pmod("id", F.lit(LEADERS)).alias("part")).agg(F.min(F.struct("first", "id", "n", "bits", "at")).alias("lead"))
     leaders = leaders.select("word", "lead.*")
     near = settle(_matched(pairs(held, leaders, F.col("x.first") > F.col("y.first")), sets, least), "line-matches")
     judged = sets.join(near.withColumn("near", F.lit(True)), "id", "left").withColumn("open", F.col("near").isNull()).drop("near")
     longer = F.struct("x.n", "x.id") > F.struct("y.n", "y.id")
     undecided = F.when(F.col("x.first") > F.col("y.first"), F.col("x.open")).otherwise(F.col("y.open"))
-    others = _matched(pairs(keyed(judged, prefix), keyed(judged, short_prefix), longer & undecided), sets, least)
+    # Both sides are the same rows, so they are shuffled once.
+    others = _matched(pairs(keyed(judged), keyed(judged), longer & undecided), sets, least)
     gone = settle(near.unionByName(others), "line-matches")
     known = settle(
         sets.select("id", "first").join(gone.withColumn("near", F.lit(True)), "id", "left").select(
