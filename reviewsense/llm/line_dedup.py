@@ -3,7 +3,7 @@
 Lines are sets of lower-case words; two match at a Jaccard similarity of
 ``least`` or more. Words are ordered by rarity, and two matching lines must
 share one of the few rarest words of each (the prefix). Lines that share one
-are paired if their lengths, the word's positions and 64 parities of
+are paired if their lengths, the word's positions and 128 parities of
 their words allow a match; the pairs left are compared word by word.
 """
 
@@ -95,11 +95,12 @@ def rarity(docs: DataFrame) -> np.ndarray:
 
 
 def line_sets(docs: DataFrame, place: np.ndarray | None = None) -> DataFrame:
-    """Each line with words: ``doc_id, line, id`` and, given ``place``, ``n, bits, words``.
+    """Each line with words: ``doc_id, line, id`` and, given ``place``,
+    ``n, bits, more_bits, words``.
 
     ``id`` depends on the line's words only. ``words`` are the ``n`` different
-    words, rarest first. Each of them flips one of the 64 ``bits``, so the bits
-    in which two lines differ are never more than the words that only one has.
+    words, rarest first. Each of them flips one of 128 bits, so the bits in
+    which two lines differ are never more than the words that only one has.
     """
 
     def sets(size: np.ndarray, flat: np.ndarray) -> list[pa.Array]:
@@ -109,10 +110,11 @@ def line_sets(docs: DataFrame, place: np.ndarray | None = None) -> DataFrame:
         keys = keys[np.append(True, keys[1:] != keys[:-1])]
         line, word = keys >> np.uint64(48), keys & np.uint64(0xFFFFFFFF)
         starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-        bits = np.bitwise_xor.reduceat(np.uint64(1) << (word & np.uint64(63)), starts)
+        flip, second = np.uint64(1) << (word & np.uint64(63)), word & np.uint64(64) > 0
+        bits = [np.bitwise_xor.reduceat(np.where(half, flip, np.uint64(0)), starts).view(np.int64) for half in (~second, second)]
         offsets = np.append(starts, len(word)).astype(np.int32)
         words = pa.ListArray.from_arrays(offsets, pa.array(word.astype(np.uint32).view(np.int32)))
-        return [pa.array(np.diff(offsets)), pa.array(bits.view(np.int64)), words]
+        return [pa.array(np.diff(offsets)), *map(pa.array, bits), words]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,10 +128,10 @@ def line_sets(docs: DataFrame, place: np.ndarray | None = None) -> DataFrame:
                     columns = [some.column(0).take(pa.array(owner[part])), pa.array(number[part]), pa.array(ids.view(np.int64))]
                     if place is not None:
                         columns += sets(size[part], own)
-                    yield pa.record_batch(columns, ["doc_id", "line", "id", "n", "bits", "words"][: len(columns)])
+                    yield pa.record_batch(columns, ["doc_id", "line", "id", "n", "bits", "more_bits", "words"][: len(columns)])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    more = "" if place is None else ", n int, bits long, words array<int>"
+    more = "" if place is None else ", n int, bits long, more_bits long, words array<int>"
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, line int, id long{more}")
 
 
@@ -142,10 +144,14 @@ def _may_match(least: float) -> Column:
     """Whether lines ``x`` and ``y`` may match, by the first word that they share."""
     n, m = F.col("x.n"), F.col("y.n")
     needed = _needed(n, m, least)
+
+    def differing(bits: str) -> Column:
+        return F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}")))
+
     return (
         (F.least(n, m) >= F.greatest(n, m) * least - 1e-9)
         & (F.least(n - F.col("x.at"), m - F.col("y.at")) >= needed)
-        & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= n + m - 2 * needed)
+        & (differing("bits") + differing("more_bits") <= n + m - 2 * needed)
     )
 
 
@@ -169,7 +175,7 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     sets = settle(
         line_sets(docs, rarity(docs)).groupBy("id").agg(
-            F.min(F.struct("doc_id", "line")).alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("words").alias("words")
+            F.min(F.struct("doc_id", "line")).alias("first"), *[F.first(c).alias(c) for c in ("n", "bits", "more_bits", "words")]
         ),
         "line-sets",
     )
@@ -190,7 +196,7 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     shared = sets.select(F.explode(F.slice("words", F.lit(1), prefix)).alias("word")).groupBy("word").count()
     crowded = settle(shared.where(F.col("count") >= CROWD).select("word"), "line-words")
     held = keyed(sets).join(crowded, "word")
-    leaders = held.groupBy("word", F.pmod("id", F.lit(LEADERS)).alias("part")).agg(F.min(F.struct("first", "id", "n", "bits", "at")).alias("lead"))
+    leaders = held.groupBy("word", F.pmod("id", F.lit(LEADERS)).alias("part")).agg(F.min(F.struct("first", "id", "n", "bits", "more_bits", "at")).alias("lead"))
     leaders = leaders.select("word", "lead.*")
     near = settle(_matched(pairs(held, leaders, F.col("x.first") > F.col("y.first")), sets, least), "line-matches")
     judged = sets.join(near.withColumn("near", F.lit(True)), "id", "left").withColumn("open", F.col("near").isNull()).drop("near")
