@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,28 +81,30 @@ def fit_classifier(
     featured = featurize_for_fit(featurizer, train, weight_col, name)
     try:
         if name == NAIVE_BAYES:
-            _require_all_classes(featured)
-        fitted = classifier.fit(featured)
+            fitted = _fit_naive_bayes(classifier, featured)
+        else:
+            fitted = [classifier.fit(featured)]
     finally:
         featured.unpersist()
-    return TrainedModel(name, PipelineModel([*featurizer.stages, fitted]))
+    return TrainedModel(name, PipelineModel([*featurizer.stages, *fitted]))
 
 
 # Partitioning of cached training features. Logistic regression and naive
 # Bayes aggregate a dense coefficient-sized vector from every partition at
 # every step, so small inputs fit fastest in few partitions; a forest's
-# per-node statistics are compute-heavy and want the cores busy. Each learner
-# gets at least its MIN_ROWS rows per partition, one partition per core when
-# that allows it, and never more than MAX_ROWS_PER_PARTITION rows in one.
-MIN_ROWS_PER_PARTITION = {LOGISTIC_REGRESSION: 50_000, NAIVE_BAYES: 50_000, RANDOM_FOREST: 2_000}
+# per-node statistics are compute-heavy and want many cores busy. Partitions
+# hold ROWS_PER_PARTITION rows until there are WIDTH of them, then they grow to
+# MAX_ROWS_PER_PARTITION. The count follows from the rows alone: a forest draws
+# its samples per partition and must not change with the cluster.
+ROWS_PER_PARTITION = {LOGISTIC_REGRESSION: 50_000, NAIVE_BAYES: 50_000, RANDOM_FOREST: 2_000}
+WIDTH = 256
 MAX_ROWS_PER_PARTITION = 500_000
 
 
-def fit_partitions(n_rows: int, cores: int, min_rows: int) -> int:
-    """How many partitions to give ``n_rows`` training rows on ``cores`` cores."""
-    by_size = max(1, math.ceil(n_rows / min_rows))
-    floor_for_huge = math.ceil(n_rows / MAX_ROWS_PER_PARTITION)
-    return max(1, min(by_size, max(cores, floor_for_huge)))
+def fit_partitions(n_rows: int, model_name: str) -> int:
+    """How many partitions to give ``n_rows`` training rows."""
+    by_size = math.ceil(n_rows / ROWS_PER_PARTITION[model_name])
+    return max(1, min(by_size, WIDTH), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
 def featurize_for_fit(
@@ -110,28 +113,34 @@ def featurize_for_fit(
     weight_col: str | None = None,
     model_name: str = LOGISTIC_REGRESSION,
 ) -> DataFrame:
-    """Featurised ``label, features[, weight]`` rows, sized and cached for fitting."""
+    """Featurised ``label, features[, weight]`` rows, sized and cached for fitting.
+
+    Rows are placed and ordered by their key, so each partition holds the same
+    rows in the same order on every run.
+    """
     columns = ["label", FEATURES_COL] + ([weight_col] if weight_col else [])
-    featured = with_class_metadata(featurizer.transform(rows)).select(*columns)
-    wanted = fit_partitions(
-        rows.count(),
-        rows.sparkSession.sparkContext.defaultParallelism,
-        MIN_ROWS_PER_PARTITION[model_name],
-    )
-    # repartition rather than coalesce: a coalesce would also pull the
-    # featurisation upstream of it into the same few tasks
-    if wanted != featured.rdd.getNumPartitions():
-        featured = featured.repartition(wanted)
-    return reliable(featured)
+    key = [c for c in C.REVIEW_KEY if c in rows.columns]
+    featured = with_class_metadata(featurizer.transform(rows)).select(*key, *columns)
+    placed = featured.repartition(fit_partitions(rows.count(), model_name), *key)
+    return reliable(placed.sortWithinPartitions(*key, "label").select(*columns))
 
 
-def _require_all_classes(featured: DataFrame) -> None:
-    present = {r["label"] for r in featured.select("label").distinct().collect()}
-    missing = set(C.CLASS_CODES) - present
-    if missing:
-        raise ValueError(
-            f"naive Bayes needs every class in the training rows; missing {sorted(missing)}"
-        )
+#: Codes of the classes behind a model's probabilities, where it lacks some.
+CLASSES_COL = "class_codes"
+
+
+def _fit_naive_bayes(classifier: NaiveBayes, featured: DataFrame) -> list:
+    """The fitted model, and a stage that adds the codes of its classes.
+
+    Naive Bayes knows only the classes present in the rows, numbered from 0.
+    """
+    present = sorted(r["label"] for r in featured.select("label").distinct().collect())
+    number = F.array_position(F.array(*[F.lit(c) for c in present]), F.col("label")) - 1
+    codes = ", ".join(f"{c}D" for c in present)
+    return [
+        classifier.fit(featured.withColumn("label", number.cast("double"))),
+        SQLTransformer(statement=f"SELECT *, array({codes}) AS {CLASSES_COL} FROM __THIS__"),
+    ]
 
 
 PROBABILITY_COLUMNS = ("prob_negative", "prob_positive", "prob_neutral")
@@ -141,12 +150,20 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Rows of ``df`` plus ``prediction`` and the three class probabilities.
 
     ``df`` needs ``body`` and the three lexicon counts; a null body is scored
-    as empty text. Intermediate feature columns are dropped.
+    as empty text. A class the model has not seen has probability 0.
+    Intermediate feature columns are dropped.
     """
     scored = model.transform(df)
     probs = vector_to_array(F.col("probability"))
+    if CLASSES_COL not in scored.columns:
+        scored = scored.withColumn(CLASSES_COL, F.array(*[F.lit(c) for c in C.CLASS_CODES]))
+
+    def probability(code: float):
+        place = F.array_position(CLASSES_COL, F.lit(code)).cast("int") - 1
+        return F.coalesce(F.get(probs, place), F.lit(0.0))
+
     return scored.select(
         *df.columns,
-        F.col("prediction"),
-        *[F.get(probs, i).alias(name) for i, name in enumerate(PROBABILITY_COLUMNS)],
+        F.get(CLASSES_COL, F.col("prediction").cast("int")).alias("prediction"),
+        *[probability(code).alias(name) for code, name in zip(C.CLASS_CODES, PROBABILITY_COLUMNS)],
     )

@@ -9,9 +9,8 @@ map-side combining.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import NGram, SQLTransformer, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame, Window
@@ -56,9 +55,16 @@ def _runs(hist: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     return hist.select(*key, F.explode_outer("_hist").alias("h")).where(F.col("h").isNotNull())
 
 
-def term_stats(docs: DataFrame, terms_col: str = "ngrams") -> DataFrame:
-    """``term, total, docs``: occurrences and number of rows containing each term."""
+def term_stats(
+    docs: DataFrame, terms_col: str = "ngrams", among: DataFrame | None = None
+) -> DataFrame:
+    """``term, total, docs``: occurrences and number of rows containing each term.
+
+    With ``among`` (distinct ``term`` rows, few enough to broadcast) only those terms.
+    """
     runs = _runs(with_term_histogram(docs.select(terms_col), terms_col, "_hist"))
+    if among is not None:
+        runs = runs.join(F.broadcast(among), F.col("h.term") == among["term"], "left_semi")
     return runs.groupBy(F.col("h.term").alias("term")).agg(
         F.sum("h.count").alias("total"), F.count(F.lit(1)).alias("docs")
     )
@@ -92,6 +98,10 @@ def vocabulary(
     return _rank(kept, vocab_size).select("term", "idx", "total", "docs")
 
 
+#: Sketches that meet in the last task of :func:`approx_vocabulary`.
+SKETCHES = 64
+
+
 def approx_vocabulary(
     docs: DataFrame,
     vocab_size: int = C.VOCAB_SIZE,
@@ -99,57 +109,25 @@ def approx_vocabulary(
     terms_col: str = "ngrams",
     counters: int | None = None,
 ) -> DataFrame:
-    """Approximately :func:`vocabulary`, shipping a bounded summary per partition.
-
-    Each partition counts its terms exactly and keeps Misra-Gries summaries
-    of ``counters`` items (default twice the vocabulary) for totals and for
-    document counts; the summaries are merged by a grouped sum. Every
-    estimate undercounts by at most T / (counters + 1) for totals (T all
-    occurrences) and N / (counters + 1) for document counts, however many
-    distinct terms the corpus has, and no partition sends more than
-    2 x counters rows to the shuffle.
+    """Approximately :func:`vocabulary`, without shuffling every distinct term.
+
+    A frequent-items sketch of ``counters`` terms (default twice the
+    vocabulary) finds the candidates, and a second pass counts these exactly.
+    The sketch errs by at most 2.7 x T / ``counters`` (T all occurrences), so
+    only terms that close to the last place can be missed. ``counters`` must
+    exceed the vocabulary by the number of terms in over ``max_doc_freq`` of the
+    rows. Each task holds one sketch, however many distinct terms there are.
     """
     k = counters or 2 * vocab_size
+    terms = docs.select((F.spark_partition_id() % SKETCHES).alias("part"), F.explode(terms_col).alias("term"))
+    sketches = terms.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(term, {k})").alias("sketch"))
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {k})").alias("sketch"))
+    found = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("found"))
+    candidates = found.select(F.col("found.item").alias("term"))
+
     n_docs = docs.count()
     limit = max_doc_freq * n_docs if max_doc_freq < 1.0 else max_doc_freq
-    runs = _runs(with_term_histogram(docs.select(terms_col), terms_col, "_hist")).select(
-        F.col("h.term").alias("term"), F.col("h.count").alias("count")
-    )
-
-    # Everything the pandas function needs is defined inside it, so it ships
-    # to the Python workers by value.
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def misra_gries(counts: pd.Series) -> pd.Series:
-            # at most k items, each undercounted by at most the (k+1)-th count
-            if len(counts) <= k:
-                return counts
-            ordered = counts.sort_values(ascending=False)
-            kept = ordered.iloc[:k] - ordered.iloc[k]
-            return kept[kept > 0]
-
-        totals: pd.Series | None = None
-        doc_counts: pd.Series | None = None
-        for batch in batches:
-            grouped = batch.groupby("term")["count"].agg(["sum", "size"])
-            t, d = grouped["sum"], grouped["size"]
-            totals = t if totals is None else totals.add(t, fill_value=0)
-            doc_counts = d if doc_counts is None else doc_counts.add(d, fill_value=0)
-        if totals is None:
-            return
-        t = misra_gries(totals)
-        d = misra_gries(doc_counts)
-        out = pd.concat([t.rename("total"), d.rename("docs")], axis=1).fillna(0)
-        yield pd.DataFrame(
-            {
-                "term": out.index.astype(str),
-                "total": out["total"].astype("int64").to_numpy(),
-                "docs": out["docs"].astype("int64").to_numpy(),
-            }
-        )
-
-    summaries = runs.mapInPandas(summarize, "term string, total bigint, docs bigint")
-    merged = summaries.groupBy("term").agg(F.sum("total").alias("total"), F.sum("docs").alias("docs"))
-    kept = merged.where(F.col("docs") <= F.lit(limit))
+    kept = term_stats(docs, terms_col, among=candidates).where(F.col("docs") <= F.lit(limit))
     return _rank(kept, vocab_size).select("term", "idx", "total")
 
 
@@ -216,19 +194,17 @@ def word2vec_vectors(
     vector_size: int = 100,
     seed: int = C.SPLIT_SEED,
     terms_col: str = "ngrams",
-    partitions: int | None = None,
+    partitions: int = 8,
 ) -> DataFrame:
     """``docs`` plus ``vector``: the mean of learned word vectors, as ``array<double>``.
 
     Every term is learned (minimum count 1). Training runs on ``partitions``
-    partitions (by default one per ``ROWS_PER_W2V_PARTITION`` rows), averaging
-    their updates after each pass.
+    partitions, averaging their updates after each pass: more are faster and
+    learn a little less from each row.
     """
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
 
-    if partitions is None:
-        partitions = max(1, -(-docs.count() // ROWS_PER_W2V_PARTITION))
     model = Word2Vec(
         vectorSize=vector_size,
         minCount=1,
@@ -238,6 +214,3 @@ def word2vec_vectors(
         numPartitions=partitions,
     ).fit(docs)
     return model.transform(docs).withColumn("vector", vector_to_array("_w2v")).drop("_w2v")
-
-
-ROWS_PER_W2V_PARTITION = 200_000

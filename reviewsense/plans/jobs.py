@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewsense import config as C
 from reviewsense.operators.lexicon import lexicon_classes
 from reviewsense.operators.reviews import prepare_rejects, prepare_reviews, prepare_updates
-from reviewsense.sources import KeyedTable, read_reviews_json
+from reviewsense.sources import KeyedTable, broken_review_lines, read_reviews_json
 
 
 def review_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -44,8 +44,14 @@ def ingest_reviews(
 def ingest_reviews_json(
     spark: SparkSession, json_path: str, lexicon: DataFrame, table_path: str
 ) -> IngestResult:
-    """:func:`ingest_reviews` reading JSON-lines review files with the fixed schema."""
-    return ingest_reviews(spark, read_reviews_json(spark, json_path), lexicon, table_path)
+    """:func:`ingest_reviews` reading JSON-lines review files with the fixed schema.
+
+    The rejects also hold each line that could not be read, in ``broken_line``.
+    """
+    result = ingest_reviews(spark, read_reviews_json(spark, json_path), lexicon, table_path)
+    broken = broken_review_lines(spark, json_path)
+    result.rejects = result.rejects.unionByName(broken, allowMissingColumns=True)
+    return result
 
 
 def copy_table(

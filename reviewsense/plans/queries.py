@@ -292,7 +292,7 @@ def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """The model vocabulary from mergeable bounded-error summaries."""
+    """The model vocabulary, its candidates found by a bounded-error sketch."""
     return features.approx_vocabulary(_model_text(spark, folder).select("ngrams"))
 
 

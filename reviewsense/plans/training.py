@@ -215,17 +215,18 @@ def tune_and_evaluate(
 
 
 def naive_bayes_parameters(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """``label, position, log_prior, log_likelihood`` of a fitted naive Bayes.
+    """``label, position, log_prior, log_likelihood`` of a fitted naive Bayes,
+    for the classes present in its training rows.
 
     The model's matrices are as wide as the feature vector (vocabulary + 3),
     a size fixed by the vocabulary parameter.
     """
-    nb = model.stages[-1]
-    if not isinstance(nb, NaiveBayesModel):
-        raise ValueError("the last stage is not a naive Bayes model")
+    nb = next((stage for stage in model.stages if isinstance(stage, NaiveBayesModel)), None)
+    if nb is None:
+        raise ValueError("the pipeline has no naive Bayes model")
     priors = nb.pi.toArray()
     likelihoods = nb.theta.toArray()
-    labels = sorted(C.CLASS_CODES)[: len(priors)]
+    labels = model.stages[-1].transform(spark.range(1)).first()[M.CLASSES_COL]
     rows = [
         (float(labels[c]), j, float(priors[c]), float(likelihoods[c, j]))
         for c in range(len(priors))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewsense import config as C
 
@@ -18,7 +20,8 @@ def write_reviews_json(df: DataFrame, path: str) -> None:
 def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
     """Read review JSON lines with the explicit raw schema; no inference pass.
 
-    Extra fields (the vote counts, anything new) are ignored.
+    Extra fields (the vote counts, anything new) are ignored. A line that is no
+    such object gives null fields; :func:`broken_review_lines` returns it.
     """
     return (
         spark.read.schema(C.RAW_REVIEW_SCHEMA)
@@ -26,3 +29,11 @@ def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
         .option("allowNonNumericNumbers", "true")
         .json(path)
     )
+
+
+def broken_review_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``broken_line``: the lines that do not hold a JSON object of the raw schema."""
+    schema = T.StructType([*C.RAW_REVIEW_SCHEMA.fields, T.StructField("broken_line", T.StringType())])
+    options = {"columnNameOfCorruptRecord": "broken_line", "allowNonNumericNumbers": "true"}
+    parsed = F.from_json("value", schema, options)
+    return spark.read.text(path).select(parsed["broken_line"].alias("broken_line")).where("broken_line IS NOT NULL")

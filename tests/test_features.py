@@ -66,6 +66,7 @@ def test_approx_vocabulary_within_bounds(spark, sf001):
     exact = {r["term"]: r["total"] for r in features.term_stats(text).collect()}
     docs = {r["term"]: r["docs"] for r in features.term_stats(text).collect()}
     n = text.count()
+    assert len(exact) > 1000
     total = sum(exact.values())
     approx = features.approx_vocabulary(text, vocab_size=size, counters=400).collect()
     assert len(approx) <= size

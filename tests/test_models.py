@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from reviewsense import config as C
@@ -57,10 +58,30 @@ def test_naive_bayes_parameters_are_closed_form(spark):
         assert total == pytest.approx(1.0)
 
 
-def test_naive_bayes_refuses_missing_class(spark):
-    df = _reviews(spark, 30).where("label != 2.0")
-    with pytest.raises(ValueError):
-        M.fit_classifier(df, M.NAIVE_BAYES, vocab_size=50)
+@pytest.mark.parametrize("absent", C.CLASS_CODES)
+def test_naive_bayes_knows_only_the_classes_present(spark, scratch, absent):
+    df = _reviews(spark, 30)
+    trained = M.fit_classifier(df.where(F.col("label") != absent), M.NAIVE_BAYES, vocab_size=50)
+    params = training.naive_bayes_parameters(spark, trained.model)
+    priors = {r["label"]: r["log_prior"] for r in params.select("label", "log_prior").distinct().collect()}
+    assert set(priors) == set(C.CLASS_CODES) - {absent}
+    assert sum(math.exp(p) for p in priors.values()) == pytest.approx(1.0)
+    trained.model.write().save(f"{scratch}/model")
+    for r in M.score(PipelineModel.load(f"{scratch}/model"), df).collect():
+        probs = [r[c] for c in M.PROBABILITY_COLUMNS]
+        assert probs[int(absent)] == 0.0 and sum(probs) == pytest.approx(1.0)
+        assert r["prediction"] == float(np.argmax(probs))
+        assert r["label"] in (r["prediction"], absent)
+
+
+def test_forest_does_not_depend_on_the_order_of_rows(spark):
+    df = _reviews(spark)
+    settings = {"vocab_size": 50, "numTrees": 5, "maxDepth": 3}
+    texts = [
+        M.fit_classifier(rows, M.RANDOM_FOREST, **settings).model.stages[-1].toDebugString.split("\n", 1)[1]
+        for rows in (df.repartition(2), df.orderBy(F.desc("review_id")).repartition(5))
+    ]
+    assert texts[0] == texts[1]
 
 
 def test_saved_model_scores_identically(spark, scratch):

@@ -101,6 +101,18 @@ def test_json_round_trip_keeps_odd_values(spark, scratch):
     assert sorted(map(norm, back.collect()), key=repr) == sorted(map(norm, df.collect()), key=repr)
 
 
+def test_broken_json_lines_are_rejects(spark, scratch):
+    # made-up lines, some broken on purpose
+    whole = '{"review_id":"r1","user_id":"u","business_id":"b","stars":5.0,"text":"good","date":"2020-01-02 03:04:05"}'
+    broken = [whole[:60], "no json", '{"review_id":"r2","stars":"many"}']
+    lines = spark.createDataFrame([(line,) for line in [whole, "", *broken]], "value string")
+    lines.write.text(f"{scratch}/json")
+    result = jobs.ingest_reviews_json(spark, f"{scratch}/json", _lexicon(spark), f"{scratch}/table")
+    assert [r["review_id"] for r in result.table.read().collect()] == ["r1"]
+    assert sorted(r["broken_line"] for r in result.rejects.collect()) == sorted(broken)
+    assert result.rejects.count() == 3
+
+
 def test_tsv_round_trip_numbers_lines(spark, scratch):
     lexicon = spark.createDataFrame(
         [
