@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewsense.llm.common import fresh, settle
+from reviewsense.llm.common import fresh, let, settle
 from reviewsense.llm.token_files import grouped
 
 #: Hash buckets of the three-byte sequences that tell languages apart.
@@ -37,26 +37,22 @@ def sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return mixed[use], np.bincount(owner[2:][use], minlength=len(coded))
 
 
-def train(texts: DataFrame, per_language: int, languages: int) -> tuple[list[str], np.ndarray]:
-    """Names of the ``languages`` most declared languages and their log-shares
-    of each bucket, from about ``per_language`` texts of each, chosen by hash."""
+def train(texts: DataFrame, per_language: int) -> tuple[list[str], np.ndarray]:
+    """Names of all declared languages and their log-shares of each bucket, from
+    about ``per_language`` texts of each, chosen by hash."""
     known = texts.where("declared is not null and text is not null")
-    sizes = known.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(languages).collect()
-    names = sorted(r["declared"] for r in sizes)
-    share = F.lit(0.0)
-    for r in sizes:
-        share = F.when(F.col("declared") == r["declared"], min(1.0, per_language / r["count"])).otherwise(share)
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).select("declared", "text")
+    sizes = sorted(tuple(r) for r in known.groupBy("declared").count().collect())
+    names = [name for name, _ in sizes]
+    rows = [(name, i, min(1.0, per_language / count)) for i, (name, count) in enumerate(sizes)]
+    shares = texts.sparkSession.createDataFrame(rows, "declared string, number long, share double")
+    chosen = known.join(F.broadcast(shares), "declared").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("number", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(names), BUCKETS), np.int64)
         for batch in batches:
             for some in grouped(batch):
                 found, n = sequences(some.column(1).to_pylist())
-                own = np.repeat([names.index(x) for x in some.column(0).to_pylist()], n)
-                counts += np.bincount(own * BUCKETS + found, minlength=counts.size).reshape(counts.shape)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used), pa.array(counts.ravel()[used])], ["cell", "n"])
+                used, times = np.unique(np.repeat(some.column(0).to_numpy(), n) * BUCKETS + found, return_counts=True)
+                yield pa.record_batch([pa.array(used), pa.array(times)], ["cell", "n"])
 
     counts = np.full(len(names) * BUCKETS, 0.5)
     for r in chosen.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toLocalIterator():
@@ -90,23 +86,27 @@ def text_shares(texts: DataFrame, table: np.ndarray) -> DataFrame:
     )
 
 
-def _smoothed(counts: DataFrame, by: str, n: int, parent: list[Column], weight: float) -> list[Column]:
-    total = sum((F.col(f"{by}_{i}") for i in range(n)), F.lit(0.0))
-    return [(F.col(f"{by}_{i}") + weight * parent[i]) / (total + weight) for i in range(n)]
+def _sums(shares: Column, n: int) -> Column:
+    """The sum of each of the ``n`` places of an array over the rows of a group."""
+    return F.array(*[F.sum(shares[i]) for i in range(n)])
+
+
+def _smoothed(sums: Column, parent: Column, weight: float) -> Column:
+    total = F.aggregate(sums, F.lit(0.0), lambda a, b: a + b)
+    return let(total, lambda t: F.zip_with(sums, parent, lambda x, p: (x + weight * p) / (t + weight)))
 
 
 def identify(
     texts: DataFrame,
     per_language: int = 3000,
-    languages: int = 50,
     weight: float = 20.0,
     least: float = 0.5,
 ) -> DataFrame:
     """The language of each row of ``texts`` (``key, text, declared, host``).
 
-    The text model is fitted on about ``per_language`` texts of each of the
-    ``languages`` most declared languages. ``weight`` is how many texts a
-    parent's shares count for in host priors. Returns ``key, lang, confidence,
+    The text model is fitted on about ``per_language`` texts of every language
+    that is declared. ``weight`` is how many texts a parent's shares count for
+    in host priors. Returns ``key, lang, confidence,
     kept``: ``kept`` is false for texts without letters and for those whose best
     language has a probability below ``least``. Null texts count as empty; null
     hosts and declarations say nothing of their own. If no row declares a
@@ -114,38 +114,33 @@ def identify(
     """
     texts = texts.withColumn("declared", F.lower(F.regexp_extract("declared", "^[A-Za-z]{2,8}", 0)))
     texts = texts.withColumn("declared", F.when(F.col("declared") != "", F.col("declared")))
-    names, table = train(texts, per_language, languages)
+    names, table = train(texts, per_language)
     if not names:
         return texts.select("key", F.lit(None).cast("string").alias("lang"), F.lit(0.0).alias("confidence"), F.lit(False).alias("kept"))
     n = len(names)
     scored = settle(text_shares(texts, table), "language-texts")
     suffix = F.regexp_extract("host", r"\.([A-Za-z]+)$", 1)
 
-    def sums(by: str) -> list[Column]:
-        return [F.sum(F.when(F.col("read"), F.col("likely")[i]).otherwise(0.0)).alias(f"{by}_{i}") for i in range(n)]
-
-    hosts = settle(scored.groupBy(F.col("host").alias("of_host"), suffix.alias("suffix")).agg(*sums("host")), "language-hosts")
-    suffixes = hosts.groupBy(F.col("suffix").alias("of_suffix")).agg(*[F.sum(f"host_{i}").alias(f"suffix_{i}") for i in range(n)])
-    whole = hosts.agg(*[F.sum(f"host_{i}") for i in range(n)]).first()
-    total = sum(x or 0.0 for x in whole)
-    shares = [F.lit(((x or 0.0) + 1.0) / (total + n)) for x in whole]
-    above = _smoothed(suffixes, "suffix", n, shares, weight)
+    told = F.when(F.col("read"), F.col("likely")).otherwise(F.array_repeat(F.lit(0.0), n))
+    hosts = settle(scored.groupBy(F.col("host").alias("of_host"), suffix.alias("suffix")).agg(_sums(told, n).alias("sums")), "language-hosts")
+    whole = [x or 0.0 for x in hosts.agg(_sums(F.col("sums"), n)).first()[0]]
+    shares = F.lit([(x + 1.0) / (sum(whole) + n) for x in whole])
+    suffixes = hosts.groupBy(F.col("suffix").alias("of_suffix")).agg(_sums(F.col("sums"), n).alias("above"))
+    suffixes = suffixes.select("of_suffix", _smoothed(F.col("above"), shares, weight).alias("above"))
     priors = settle(
         hosts.join(suffixes, F.col("suffix").eqNullSafe(F.col("of_suffix"))).select(
-            "of_host", F.array(*_smoothed(hosts, "host", n, above, weight)).alias("prior")
+            "of_host", _smoothed(F.col("sums"), F.col("above"), weight).alias("prior")
         ),
         "language-priors",
     )
-    # How often texts of language i declare what this row declares.
-    told = scored.groupBy(F.col("declared").alias("of_declared")).agg(*sums("said"))
-    told = settle(told.select("of_declared", F.array(*[(F.col(f"said_{i}") + 1.0) / ((whole[i] or 0.0) + n + 1.0) for i in range(n)]).alias("said")), "language-declared")
+    # How often texts of each language declare what this row declares.
+    said = scored.groupBy(F.col("declared").alias("of_declared")).agg(_sums(told, n).alias("said"))
+    said = settle(said.select("of_declared", F.zip_with("said", F.lit([x + n + 1.0 for x in whole]), lambda x, t: (x + 1.0) / t).alias("said")), "language-declared")
+    seen = F.zip_with("likely", "prior", lambda x, p: F.greatest(x, F.lit(1e-30)) * p)
     weighed = (
         scored.join(priors, F.col("host").eqNullSafe(F.col("of_host")))
-        .join(told, F.col("declared").eqNullSafe(F.col("of_declared")))
-        .withColumn(
-            "joint",
-            F.array(*[F.greatest(F.col("likely")[i], F.lit(1e-30)) * F.col("prior")[i] * F.col("said")[i] for i in range(n)]),
-        )
+        .join(said, F.col("declared").eqNullSafe(F.col("of_declared")))
+        .withColumn("joint", F.zip_with(seen, "said", lambda x, s: x * s))
     )
     best = F.array_max("joint")
     confidence = best / F.aggregate("joint", F.lit(0.0), lambda a, b: a + b)

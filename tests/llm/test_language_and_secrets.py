@@ -36,6 +36,17 @@ def test_languages_of_texts_with_wrong_declarations(spark):
     assert language.identify(texts.withColumn("declared", F.lit(None).cast("string"))).where("kept").count() == 0
 
 
+def test_every_declared_language_is_told(spark):
+    rng = random.Random(16)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [f"{a}{b}" for a in letters for b in letters[:5]]
+    own = {x: ["".join(rng.choices(letters, k=3)) for _ in range(12)] for x in names}
+    rows = [(x, " ".join("".join(rng.choices(own[x], k=2)) for _ in range(40)), x) for x in names for _ in range(4 if x < "n" else 8)]
+    texts = spark.createDataFrame(rows, "key string, text string, declared string").withColumn("host", F.lit("x.org"))
+    got = language.identify(texts).collect()
+    assert len(got) == len(rows) and all(r["kept"] and r["lang"] == r["key"] for r in got)
+
+
 def test_pages_and_document_stage(spark, make_docs):
     html = '<!DOCTYPE html><HTML class="a" lang="de-AT"><script>var a="<p>";</script><p>Hallo <b>du</b></p></html>'
     pages = spark.createDataFrame([(1, "https://WWW.Example.at:80/x?y", html), (2, None, None), (3, "no address", "<p")], "page_id long, url string, html string")
