@@ -9,14 +9,19 @@ the edge of a window.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewsense.llm.common import settle
 from reviewsense.llm.spans import Span, find_spans
 from reviewsense.llm.tagger import Tagger, symbols
+from reviewsense.llm.token_files import grouped
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP = 48, 24
@@ -176,13 +181,34 @@ def personal_spans(texts: list[str], tagger: Tagger | None) -> list[list[Span]]:
     return [sorted(f, key=lambda s: (s[1], KINDS.index(s[0]))) for f in found]
 
 
+def training_texts(docs: DataFrame, most: int) -> list[str]:
+    """At most ``most`` different texts with digits or ``@``, chosen by hash.
+
+    They are dealt in turn from the texts that hold each kind of base span and
+    from those that hold none, so rare kinds are learnt as well as common ones.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in grouped(batch):
+                held = [sorted({s[0] for s in base_spans(t)}) or ["none"] for t in some.column(1).to_pylist()]
+                hashes = np.repeat(some.column(0).to_numpy(), [len(h) for h in held])
+                yield pa.record_batch([pa.array(hashes), pa.array([k for h in held for k in h])], ["hash", "kind"])
+
+    clues = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("hash"), "text")
+    held = settle(clues.mapInArrow(run, "hash long, kind string").distinct(), "personal-data-kinds")
+    lists = [[r["hash"] for r in held.where(F.col("kind") == k).orderBy("hash").limit(most).collect()] for k in (*KINDS, "none")]
+    dealt = dict.fromkeys(h for turn in zip_longest(*lists) for h in turn if h is not None)
+    chosen = clues.where(F.col("hash").isin(list(dealt)[:most])).distinct()
+    return [r["text"] for r in sorted(chosen.collect())]
+
+
 def personal_data(docs: DataFrame, train_texts: int = 400) -> DataFrame:
     """``doc_id, spans`` of every document.
 
-    The tagger is trained on at most ``train_texts`` texts with digits or ``@``,
-    chosen by hash and labelled by the patterns; without any, only patterns are
+    The tagger is trained on at most ``train_texts`` different texts, labelled
+    by the patterns; if these find nothing in the whole table, only they are
     used. Null texts count as empty; each row gives one row.
     """
-    clues = docs.where(F.col("text").rlike("[0-9@]")).select("text").orderBy(F.xxhash64("text")).limit(train_texts)
-    tagger = train([(r["text"], base_spans(r["text"])) for r in clues.collect()])
+    tagger = train([(t, base_spans(t)) for t in training_texts(docs, train_texts)])
     return find_spans(docs, lambda: lambda texts: personal_spans(texts, tagger))

@@ -77,6 +77,16 @@ def test_base_spans_match_plain_patterns(make_docs):
         assert [got[i][f"n_{k}"] for k in PLAIN] == [sum(x[3] == k for x in found) for k in PLAIN]
 
 
+def test_training_texts_hold_rare_kinds_and_no_copies(make_docs):
+    # addresses and numbers are made up for the test
+    rare = ["write to a.b@mail.example.com", "call +1 (212) 555-0100", "from 10.1.2.3", "pay 4111 1111 1111 1111"]
+    plain = [f"{i} of {i + 7}" for i in range(3000)]
+    texts = [*plain, *rare, *["copied 5 times"] * 900, "no clue", None]
+    got = personal_data.training_texts(make_docs(list(enumerate(texts))), 40)
+    assert len(got) == len(set(got)) == 40 and set(rare) < set(got)
+    assert personal_data.training_texts(make_docs([(1, "no clue")]), 40) == []
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     tagger = Tagger.new(3, np.array([[1, 1, 0], [1, 1, 1], [1, 1, 1]], bool), hidden=3)
