@@ -35,6 +35,8 @@ IP = regex.compile(r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CLUE = re.compile(r"[0-9@]")
+#: The rest of a run of non-blank characters, read forwards and backwards.
+AHEAD, BACK = regex.compile(r"\S*+"), regex.compile(r"(?r)\S*+")
 
 
 def luhn(digits: str) -> bool:
@@ -129,12 +131,18 @@ def train(labelled: list[tuple[str, list[Span]]], steps: int = 300) -> Tagger |
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of ``text`` around clues, a window's step on either side."""
+    """Parts of ``text`` around clues: a window's step on either side, and on to
+    the end of the run of non-blank characters that this would cut."""
     out: list[tuple[int, int]] = []
     for m in CLUE.finditer(text):
         a, b = max(0, m.start() - STEP), min(len(text), m.start() + STEP)
-        if out and a <= out[-1][1]:
-            out[-1] = (out[-1][0], b)
+        last = out[-1][1] if out else 0
+        if b > last and not text[b - 1].isspace():
+            b = AHEAD.match(text, b).end()
+        if a > last and not text[a].isspace():
+            a = BACK.match(text, last, a).start()
+        if out and a <= last:
+            out[-1] = (out[-1][0], max(b, last))
         else:
             out.append((a, b))
     return out

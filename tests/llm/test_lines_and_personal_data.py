@@ -87,6 +87,15 @@ def test_training_texts_hold_rare_kinds_and_no_copies(make_docs):
     assert personal_data.training_texts(make_docs([(1, "no clue")]), 40) == []
 
 
+def test_stretches_do_not_cut_long_addresses():
+    # the addresses are made up for the test
+    for address in ("info@müller-und-söhne-maschinenbau.example", "the.whole.sales.department.of.müller @ söhne-und-töchter-maschinenbau.example"):
+        text = f"{'so ' * 30}{address}{' so' * 30}"
+        (a, b), = personal_data.stretches(text)
+        assert address in text[a:b] and len(text[a:b]) <= len(address) + 48
+    assert personal_data.stretches("x" * 90 + "1" + "y" * 90 + " 2" + " z" * 40 + "3") == [(0, 206), (239, 264)]
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     tagger = Tagger.new(3, np.array([[1, 1, 0], [1, 1, 1], [1, 1, 1]], bool), hidden=3)
