@@ -52,13 +52,17 @@ def _number(text: str) -> bool:
     return 12 <= len(d := _digits(text)) <= 19 and luhn(d)
 
 
+def _address(numbers: list[str]) -> bool:
+    return len(numbers) == 4 and all(len(n.lstrip("0")) < 4 and int(n) < 256 for n in numbers)
+
+
 def base_spans(text: str) -> list[Span]:
     """Leftmost spans of each kind's pattern; those that fail its check are dropped."""
     found = []
     if "@" in text:
         found += [("email", *m.span(), True) for m in EMAIL.finditer(text)]
     if re.search("[0-9]", text):
-        found += [("ip", *m.span(), True) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span(), True) for m in IP.finditer(text) if _address(m[0].split("."))]
         found += [("card", *m.span(), True) for m in CARD.finditer(text) if _number(m[0])]
         found += [("phone", *m.span(), True) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return found
@@ -68,6 +72,8 @@ def plausible(kind: str, text: str) -> bool:
     """Whether a tagged span can be what its tag says."""
     if kind == "email":
         return bool(re.fullmatch(r"[^\s@]+\s?@\s?[^\s@]+", text))
+    if kind == "ip":
+        return _address(re.findall("[0-9]+", text))
     if kind == "card":
         return _number(text)
     return kind == "phone" and 7 <= len(_digits(text)) <= 15 and bool(re.fullmatch(r"[+(]?[0-9][0-9 ()./-]*[0-9]", text)) and len(_digits(text)) < len(text)

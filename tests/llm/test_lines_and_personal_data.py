@@ -96,6 +96,12 @@ def test_stretches_do_not_cut_long_addresses():
     assert personal_data.stretches("x" * 90 + "1" + "y" * 90 + " 2" + " z" * 40 + "3") == [(0, 206), (239, 264)]
 
 
+def test_tagged_ip_addresses_hold_four_small_numbers():
+    # the addresses are made up for the test
+    assert all(personal_data.plausible("ip", t) for t in ("10[.]1[.]2[.]255", "10 . 1 . 2 . 3"))
+    assert not any(personal_data.plausible("ip", t) for t in ("10. 1.2", "10. 1.2.256", "1. 2.3.4.5", "1. 2.3." + "9" * 5000, ""))
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     tagger = Tagger.new(3, np.array([[1, 1, 0], [1, 1, 1], [1, 1, 1]], bool), hidden=3)
