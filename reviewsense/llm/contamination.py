@@ -8,31 +8,45 @@ words around it are compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsense.llm.common import fresh, let, settle, words
 
-#: 1: the word is read, 0: it may differ.
-MASKS = ("1101011", "1110111")
+#: Masks for items of at least so many words; 1: the word is read, 0: it may
+#: differ. Wherever a fifth of the words of a 16-word passage or of a shorter
+#: item is exchanged, some run under one of its masks reads none of them.
+MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("1111",),
+    5: ("1111", "10111", "11011", "11101"),
+    10: ("111011", "1101011", "1110011"),
+    15: ("111011", "110100011"),
+}
 #: Seeds of all benchmark items that may be broadcast (about 24 bytes each).
 BROADCAST_SEEDS = 4_000_000
 
 
-def seeds(tokens: Column, masks: Sequence[str] = MASKS) -> Column:
+def seeds(tokens: Column, masks: Sequence[str]) -> Column:
     """Hashes of every masked run; run i of mask m stands at ``i * len(masks) + m``.
 
-    All masks are as long as the longest, so that each has as many runs.
+    It is null where the mask would reach beyond the last word.
     """
-    span = max(map(len, masks))
+    span = min(map(len, masks))
 
     def hashed(w: Column) -> Column:
         def of(i: Column) -> Column:
             return F.array(*[
-                F.xxhash64(F.lit(m), *[F.get(w, i + k) for k, read in enumerate(mask) if read == "1"])
-                for m, mask in enumerate(masks)
+                F.when(
+                    i + len(mask) <= F.size(w),
+                    F.xxhash64(F.lit(int(mask, 2)), *[F.get(w, i + k) for k, read in enumerate(mask) if read == "1"]),
+                )
+                for mask in masks
             ])
 
         runs = F.flatten(F.transform(F.sequence(F.lit(0), F.size(w) - span), of))
@@ -41,10 +55,16 @@ def seeds(tokens: Column, masks: Sequence[str] = MASKS) -> Column:
     return let(F.transform(tokens, lambda x: F.xxhash64(x)), hashed)
 
 
+def placed_seeds(rows: DataFrame, tokens: Column, masks: Sequence[str], *columns: str) -> DataFrame:
+    """``columns``, each ``seed`` of the row and ``at``, the word where its run starts."""
+    found = rows.select(*columns, F.posexplode(seeds(tokens, masks)).alias("place", "seed")).where("seed is not null")
+    return found.select(*columns, "seed", F.floor(F.col("place") / len(masks)).cast("int").alias("at"))
+
+
 def overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
-    masks: Sequence[str] = MASKS,
+    masks: Mapping[int, Sequence[str]] = MASKS,
     window: int = 16,
     least: float = 0.8,
 ) -> DataFrame:
@@ -53,25 +73,37 @@ def overlaps(
     A pair counts when, aligned at a hit, some ``window`` consecutive words (or
     the whole item, if it is shorter) agree in at least ``least`` of the
     positions, whatever their case. Returns ``doc_id, item_id, matched``, the
-    most words that agree in one alignment; each pair once. Items of fewer words
-    than a mask (7) say too little to be searched for. Null texts are empty.
-    Rows that share a ``doc_id`` count as parts of one document.
+    most words that agree in one alignment; each pair once. ``MASKS`` find all such
+    pairs for the default ``window`` and ``least``. Null texts are empty, and
+    empty items are in no document. Rows that share a ``doc_id`` count as parts
+    of one document.
     """
-    n = len(masks)
     items = settle(
         benchmark.select("item_id", words(F.lower("text")).alias("item")).distinct(), "benchmark-items"
     )
-    keys = items.select("item_id", F.posexplode(seeds(F.col("item"), masks)).alias("at", "seed"))
-    keys = settle(
-        keys.select("seed", "item_id", F.floor(F.col("at") / n).cast("int").alias("item_at")), "benchmark-seeds"
-    )
+    size = F.size("item")
+    tier = F.array_max(F.filter(F.lit(sorted(masks)), lambda least_words: least_words <= size))
+    used = sorted(r[0] for r in items.select(tier).distinct().collect() if r[0])
+    if not used:
+        return docs.select("doc_id").join(items.select("item_id"), F.lit(False)).withColumn("matched", F.lit(0).cast("long"))
+    # A run that reads a whole item is a match wherever it stands, so one will do.
+    keys = [
+        placed_seeds(
+            items.where(tier == t).withColumn("whole", (size == t) & F.lit("1" * t in masks[t])),
+            F.col("item"), masks[t], "item_id", "whole",
+        )
+        for t in used
+    ]
+    keys = settle(reduce(DataFrame.union, keys).withColumnRenamed("at", "item_at"), "benchmark-seeds")
     if keys.count() <= BROADCAST_SEEDS:
         keys = F.broadcast(keys)
-    runs = docs.select("doc_id", F.posexplode(seeds(words(F.lower("text")), masks)).alias("at", "seed"))
+    runs = placed_seeds(docs, words(F.lower("text")), sorted({m for t in used for m in masks[t]}), "doc_id")
+    offset = F.col("at") - F.col("item_at")
     hits = settle(
         runs.join(keys, "seed")
-        .select("doc_id", "item_id", (F.floor(F.col("at") / n).cast("int") - F.col("item_at")).alias("offset"))
-        .distinct(),
+        .groupBy("doc_id", "item_id", F.when(~F.col("whole"), offset).alias("apart"))
+        .agg(F.min(offset).alias("offset"))
+        .drop("apart"),
         "benchmark-hits",
     )
     aligned = hits.join(items, "item_id")

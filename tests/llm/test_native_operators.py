@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 from reviewsense.llm import contamination, mixing, quality
 
@@ -110,6 +111,18 @@ def test_quality_verdict_follows_lost_lines(make_docs):
     assert got[1]["cleaned"] == got[3]["cleaned"] == prose
 
 
+def test_overlaps_find_every_way_to_exchange_a_fifth(spark, make_docs):
+    exchanged = {1: 0, 3: 0, 4: 0, 5: 1, 7: 1, 9: 1, 10: 2, 14: 2, 15: 3, 16: 3}
+    rows, want = [], set()
+    for n, k in exchanged.items():
+        for gone in [*combinations(range(n), k), range(k + 1)]:
+            if len(gone) == k:
+                want.add((len(rows), n, n - k))
+            rows.append((len(rows), " ".join("other" if i in gone else f"w{n}-{i}" for i in range(n))))
+    items = spark.createDataFrame([(n, " ".join(f"w{n}-{i}" for i in range(n))) for n in exchanged], "item_id long, text string")
+    assert {tuple(r) for r in contamination.overlaps(make_docs(rows), items).collect()} == want
+
+
 def test_overlaps_tolerate_exchanged_words(spark, make_docs):
     rng = random.Random(5)
     items = [(i, soup(rng, rng.choice([5, 9, 20, 60]), "abcdefghijklmnop")) for i in range(30)]
@@ -125,6 +138,8 @@ def test_overlaps_tolerate_exchanged_words(spark, make_docs):
             want.add((i, item))
         rows.append((i, " ".join(base)))
     rows += [(500, None), (501, ""), (502, items[2][1] if len(items[2][1].split()) < 7 else "short")]
+    if rows[-1][1] == items[2][1]:  # a short item, copied exactly
+        want.add((502, 2))
     table = spark.createDataFrame([*items, (99, None), (98, "")], "item_id long, text string")
     docs = make_docs(rows)
     got = {(r["doc_id"], r["item_id"]) for r in contamination.overlaps(docs, table).collect()}
