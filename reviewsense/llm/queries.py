@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsense.llm import contamination, language, line_dedup, mixing, personal_data, quality, secrets, simhash, token_counts, token_files
+from reviewsense.llm import (
+    contamination,
+    language,
+    line_dedup,
+    minhash,
+    mixing,
+    personal_data,
+    phrases,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    token_files,
+    vector_codes,
+)
 from reviewsense.llm.common import documents
 from reviewsense.llm.spans import span_digest
 from reviewsense.session import new_work_dir
@@ -80,3 +94,18 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return simhash.near_duplicates(documents(spark, folder))
+
+
+def minhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of each document by its word shingles, and the one kept."""
+    return minhash.near_duplicates(documents(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, folder))
+
+
+def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of each embedding, its error and that of its label."""
+    return vector_codes.code_report(spark.read.parquet(f"{folder}/embeddings.parquet"))
