@@ -4,7 +4,7 @@ Everything here builds on built-in Spark SQL functions, so it stays inside
 whole-stage code generation and never leaves the JVM.
 """
 
-from reviewsense.functions.dates import parse_review_date
+from reviewsense.functions.dates import parse_review_date, utc_month
 from reviewsense.functions.hashing import unit_hash
 from reviewsense.functions.labels import name_label, star_label, stored_stars
 from reviewsense.functions.polarity import is_decimal, polarity_class, polarity_value
@@ -22,4 +22,5 @@ __all__ = [
     "strip_white_space",
     "with_term_histogram",
     "unit_hash",
+    "utc_month",
 ]

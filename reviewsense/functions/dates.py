@@ -1,4 +1,4 @@
-"""Strict review timestamp parsing."""
+"""Strict review timestamp parsing, and calendar months."""
 
 from __future__ import annotations
 
@@ -29,3 +29,10 @@ def parse_review_date(text: Column | str) -> Column:
         F.lit("UTC"),
     )
     return F.when(matches, parsed)
+
+
+def utc_month(time: Column | str) -> Column:
+    """First day of the UTC calendar month of a timestamp, whatever the session time zone."""
+    t = F.col(time) if isinstance(time, str) else time
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(t) / 86400).cast("int"))
+    return F.trunc(day, "month")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsense import config as C
-from reviewsense.functions import letter_tokens, star_label
+from reviewsense.functions import letter_tokens, star_label, utc_month
 from reviewsense.operators.lexicon import _matchable, add_lexicon_counts, collect_word_sets
 from reviewsense.operators.reviews import distinct_reviews
 
@@ -103,6 +103,35 @@ def business_sentiment_profile(table: DataFrame) -> DataFrame:
     )
 
 
+#: Columns that count a month's rows by label.
+MONTH_COUNTS = {"negative": C.NEGATIVE, "positive": C.POSITIVE, "neutral": C.NEUTRAL}
+
+
+def monthly_counts(table: DataFrame, weight: str | None = None) -> DataFrame:
+    """``business_id, month`` and the rows per label; a row counts ``weight`` times."""
+    times = F.lit(1) if weight is None else F.col(weight)
+    return table.groupBy("business_id", utc_month("date").alias("month")).agg(
+        *[F.sum(F.when(F.col("label") == code, times).otherwise(0)).cast("bigint").alias(name) for name, code in MONTH_COUNTS.items()]
+    )
+
+
+def monthly_trend(counts: DataFrame) -> DataFrame:
+    """Monthly sentiment of each business from its :func:`monthly_counts`.
+
+    ``net_positive`` is (positive - negative) / reviews, ``change`` its difference
+    from the business's latest earlier month with reviews, null for its first. The
+    window sees one row per month, so a business with very many reviews is no
+    large group.
+    """
+    reviews = F.col("negative") + F.col("positive") + F.col("neutral")
+    months = counts.withColumn("reviews", reviews).where(F.col("reviews") > 0)
+    months = months.withColumn("net_positive", (F.col("positive") - F.col("negative")) / F.col("reviews"))
+    earlier = F.lag("net_positive").over(Window.partitionBy("business_id").orderBy("month"))
+    return months.select(
+        "business_id", "month", "reviews", *MONTH_COUNTS, "net_positive", (F.col("net_positive") - earlier).alias("change")
+    )
+
+
 def duplicate_texts(raw: DataFrame) -> DataFrame:
     """Texts held by two or more review ids: first id, number of copies, all ids.
 

@@ -130,6 +130,18 @@ def latest_versions(updates: DataFrame, order_col: str = "received_at") -> DataF
     return agg.select(*C.REVIEW_KEY, "_row.*").select(*updates.columns)
 
 
+def delivered_labels(updates: DataFrame) -> DataFrame:
+    """Key, ``label`` and ``received_at`` of the rows :func:`prepare_updates` gives; reads no text."""
+    rows = updates.select(
+        "review_id",
+        parse_review_date("date").alias("date"),
+        "business_id",
+        star_label("stars").alias("label"),
+        "received_at",
+    )
+    return latest_versions(rows.where(F.col("label").isNotNull() & ~_key_is_null()))
+
+
 def prepare_updates(updates: DataFrame, classes: DataFrame) -> DataFrame:
     """Review-table rows of a delivery, one per parsed key, newest ``received_at`` winning.
 

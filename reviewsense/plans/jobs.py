@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewsense import config as C
+from reviewsense.operators.learned_lexicon import recount
 from reviewsense.operators.lexicon import lexicon_classes
 from reviewsense.operators.reviews import prepare_rejects, prepare_reviews, prepare_updates
 from reviewsense.sources import KeyedTable, broken_review_lines, read_reviews_json
@@ -83,3 +84,15 @@ def upsert_review_updates(
     rows = prepare_updates(updates, lexicon_classes(lexicon)).drop("received_at")
     version = table.merge(rows, tag="upsert")
     return IngestResult(table, version, prepare_rejects(updates))
+
+
+def recount_reviews(spark: SparkSession, classes: DataFrame, table_path: str) -> KeyedTable:
+    """Count lexicon words anew over the whole stored table, after the lexicon was replaced.
+
+    ``classes`` (``word, word_class``) may be as large as the reviews' vocabulary.
+    The recounted rows are committed as one new version, so readers see the old
+    counts or the new ones, never a mix.
+    """
+    table = review_table(spark, table_path)
+    table.write_version(recount(table.read(), classes), tag="recount")
+    return table

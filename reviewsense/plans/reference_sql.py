@@ -580,3 +580,73 @@ STREAM_CLASS_DISTRIBUTION_SQL = (
     + _STAR_LABEL.format(s="stars")
     + " AS label FROM reviews) WHERE label IS NOT NULL GROUP BY label"
 )
+
+_LEARNED = (
+    _WORD_CLASSES
+    + r""",
+labelled AS (
+    SELECT review_id, label, tokens FROM (
+        SELECT DISTINCT review_id, """
+    + _STAR_LABEL.format(s="stars")
+    + r""" AS label, list_distinct("""
+    + _TOKENS.format(col="text")
+    + r""") AS tokens FROM reviews
+    ) WHERE label IS NOT NULL
+),
+used AS (
+    SELECT word, count(*) AS reviews, (count_if(label = 1) - count_if(label = 0)) / count(*) AS tone
+    FROM (SELECT label, unnest(tokens) AS word FROM labelled) GROUP BY word
+),
+learned AS (
+    SELECT word, reviews, tone - (SELECT (count_if(label = 1) - count_if(label = 0)) / count(*) FROM labelled) AS polarity
+    FROM used
+),
+learned_words AS (
+    SELECT l.*, CASE WHEN polarity > 0.1 + 1e-9 THEN 1.0 WHEN polarity < -0.1 - 1e-9 THEN 0.0 ELSE 2.0 END AS learned_class,
+           w.word_class AS known_class
+    FROM learned l LEFT JOIN word_classes w USING (word)
+)"""
+)
+
+LEARN_LEXICON_SQL = (
+    "WITH " + _LEARNED + " SELECT word, reviews, polarity, learned_class AS word_class, known_class FROM learned_words"
+)
+
+RECOUNT_REVIEWS_SQL = (
+    "WITH "
+    + _LEARNED
+    + r""",
+stored AS ("""
+    + _prepared("reviews")
+    + r"""),
+tokens AS (
+    SELECT review_id, date, business_id, unnest("""
+    + _TOKENS.format(col="body")
+    + r""") AS word FROM stored
+),
+hits AS (
+    SELECT review_id, date, business_id, count_if(learned_class = 2) AS neutral,
+           count_if(learned_class = 1) AS positive, count_if(learned_class = 0) AS negative
+    FROM tokens JOIN learned_words USING (word) GROUP BY ALL
+)
+SELECT s.*, coalesce(neutral, 0) AS neutral_word_counts, coalesce(positive, 0) AS positive_word_counts,
+       coalesce(negative, 0) AS negative_word_counts
+FROM stored s LEFT JOIN hits USING (review_id, date, business_id)
+"""
+)
+
+STREAM_BUSINESS_TREND_SQL = (
+    "WITH "
+    + _MERGED_TABLE
+    + r""",
+months AS (
+    SELECT business_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS reviews,
+           count_if(label = 0) AS negative, count_if(label = 1) AS positive, count_if(label = 2) AS neutral
+    FROM merged_table GROUP BY ALL
+)
+SELECT *, (positive - negative) / reviews AS net_positive,
+       (positive - negative) / reviews
+           - lag((positive - negative) / reviews) OVER (PARTITION BY business_id ORDER BY month) AS change
+FROM months
+"""
+)

@@ -51,12 +51,16 @@ _MARKER = "_committed"
 
 
 class ChangeLogTable:
-    """Keyed review table as a base snapshot plus per-batch change folders."""
+    """Keyed review table as a base snapshot plus per-batch change folders.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``schema`` holds the review key, ``received_at`` and whatever else is kept.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = VERSIONED_TABLE_SCHEMA) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.base = KeyedTable(spark, f"{self.path}/base", VERSIONED_TABLE_SCHEMA, C.REVIEW_KEY)
+        self.schema = schema
+        self.base = KeyedTable(spark, f"{self.path}/base", schema, C.REVIEW_KEY)
         self.changes_path = f"{self.path}/changes"
 
     # -- change folders ---------------------------------------------------------
@@ -86,7 +90,7 @@ class ChangeLogTable:
         if batch_id in self.committed_batches(after=batch_id - 1):
             return
         folder = f"{self.changes_path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in VERSIONED_TABLE_SCHEMA.fields]).write.parquet(
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(
             folder
         )
         fs.write_text(self.spark, f"{folder}/{_MARKER}", str(batch_id))
@@ -99,7 +103,7 @@ class ChangeLogTable:
         rows = self.base.read()
         if not folders:
             return rows
-        changes = self.spark.read.schema(VERSIONED_TABLE_SCHEMA).parquet(*folders)
+        changes = self.spark.read.schema(self.schema).parquet(*folders)
         others = [c for c in rows.columns if c not in C.REVIEW_KEY]
         # the newest delivered version per key among the changes (small),
         # then applied to the base like a merge, without rewriting it

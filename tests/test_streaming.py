@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from reviewsense import config as C
 from reviewsense.plans import jobs
-from reviewsense.streaming import class_counts, updates
+from reviewsense.operators.profiles import monthly_counts, monthly_trend
+from reviewsense.streaming import business_trend, class_counts, updates
 
 RAW = "review_id string, user_id string, business_id string, stars double, text string, date string"
 UPD = RAW + ", received_at timestamp"
@@ -134,3 +137,53 @@ def test_scoring_stream_keeps_rows_that_arrive_out_of_order(spark, scratch):
     scored = scoring.run_scoring_stream(spark, f"{source}/*", location, output, checkpoint)
     keys = sorted((r["review_id"], r["received_at"]) for r in scored.collect())
     assert keys == [("a", dt.datetime(2027, 1, 9)), ("b", dt.datetime(2027, 1, 1))]
+
+
+def test_business_trend_takes_back_what_corrected_reviews_counted(spark, scratch):
+    day, later = "2020-01-02 03:04:05", "2020-03-01 00:00:00"
+    base = spark.createDataFrame(
+        [("r1", "u", "b", 5.0, "good", day), ("r2", "u", "b", 1.0, "bad", day), ("r3", "u", "b", 3.0, "so", later), ("r9", "u", "c", 3.0, "so", later)], RAW
+    )
+    phases = [
+        [("r1", "u", "b", 1.0, "bad now", day, _t(5)), ("r4", "u", "b", 4.0, "late", "2013-05-06 07:08:09", _t(1))],
+        # an older version of r1, r1 again as delivered before, a newer r4, rows the table refuses
+        [("r1", "u", "b", 5.0, "good", day, _t(2)), ("r1", "u", "b", 1.0, "bad now", day, _t(5)), ("r4", "u", "b", 2.0, "late", "2013-05-06 07:08:09", _t(6))],
+        [("r2", "u", "b", 2.5, "no label", day, _t(8)), ("r5", "u", "b", 1.0, "no date", "nope", _t(8)), ("r3", "u", "b", 5.0, "good", later, _t(9))],
+    ]
+    lexicon, path, source = _lexicon(spark), f"{scratch}/trend", f"{scratch}/src"
+    table = jobs.ingest_reviews(spark, base, lexicon, f"{scratch}/batch").table
+    business_trend.BusinessTrend(spark, path).start(table.read())
+    delivered = spark.createDataFrame([], UPD)
+    for i, rows in enumerate(phases):
+        phase = spark.createDataFrame(rows, UPD)
+        phase.write.parquet(f"{source}/phase-{i}")
+        trend = business_trend.run_business_trend(spark, f"{source}/*", path, f"{scratch}/cp", compact_every=2)
+        delivered = delivered.unionByName(phase)
+        merged = f"{scratch}/merged-{i}"
+        jobs.ingest_reviews(spark, base, lexicon, merged)
+        want = jobs.upsert_review_updates(spark, delivered, lexicon, merged).table.read()
+        got = sorted(map(tuple, trend.read().collect()))
+        assert got == sorted(map(tuple, monthly_trend(monthly_counts(want)).collect()))
+    assert [r[2:6] for r in got if r[0] == "b"] == [(1, 1, 0, 0), (2, 2, 0, 0), (1, 0, 1, 0)]
+    assert [r[7] for r in got if r[0] == "b"] == [None, 0.0, 2.0]
+
+
+def test_a_stopped_batch_of_the_trend_is_counted_once(spark, scratch, monkeypatch):
+    trend = business_trend.BusinessTrend(spark, f"{scratch}/trend")
+    trend.start(spark.createDataFrame([], C.REVIEW_TABLE_SCHEMA))
+    batch = spark.createDataFrame([("r1", "u", "b", 5.0, "good", "2020-01-02 03:04:05", _t(1))], UPD)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(trend.ledger, "append_batch", stop)  # after the counts, before the ledger
+        try:
+            trend.apply(batch, 0)
+        except InterruptedError:
+            pass
+    for _ in range(2):
+        trend.apply(batch, 0)
+        assert [r["reviews"] for r in trend.read().collect()] == [1]
+    trend.apply(batch.withColumn("stars", F.lit(1.0)).withColumn("received_at", F.lit(_t(2))), 1)
+    assert [(r["reviews"], r["negative"]) for r in trend.read().collect()] == [(1, 1)]
