@@ -187,30 +187,3 @@ def assembled(
     ).select(*key, "p.position", "p.value")
     text = weights.select(*key, F.col("idx").alias("position"), "value")
     return text.unionByName(counts).where(F.col("value") != 0)
-
-
-def word2vec_vectors(
-    docs: DataFrame,
-    vector_size: int = 100,
-    seed: int = C.SPLIT_SEED,
-    terms_col: str = "ngrams",
-    partitions: int = 8,
-) -> DataFrame:
-    """``docs`` plus ``vector``: the mean of learned word vectors, as ``array<double>``.
-
-    Every term is learned (minimum count 1). Training runs on ``partitions``
-    partitions, averaging their updates after each pass: more are faster and
-    learn a little less from each row.
-    """
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
-
-    model = Word2Vec(
-        vectorSize=vector_size,
-        minCount=1,
-        seed=seed,
-        inputCol=terms_col,
-        outputCol="_w2v",
-        numPartitions=partitions,
-    ).fit(docs)
-    return model.transform(docs).withColumn("vector", vector_to_array("_w2v")).drop("_w2v")

@@ -16,10 +16,10 @@ from reviewsense.models import tuning
 from reviewsense.models.store import save_model
 from reviewsense.operators import evaluation, features, sampling
 from reviewsense.operators import lexicon as lex
-from reviewsense.operators import profiles
+from reviewsense.operators import profiles, word_vectors
 from reviewsense.operators import reviews as rv
 from reviewsense.plans import inputs, jobs, training
-from reviewsense.session import new_work_dir
+from reviewsense.session import new_work_dir, reliable
 from reviewsense.sources import (
     read_lexicon_tsv,
     read_reviews_json,
@@ -334,7 +334,8 @@ def assembled_features(spark: SparkSession, folder: str) -> DataFrame:
 def word2vec_features(spark: SparkSession, folder: str) -> DataFrame:
     """Mean learned word vector of each stored review's n-grams."""
     text = _model_text(spark, folder).select(*C.REVIEW_KEY, "ngrams").persist()
-    return features.word2vec_vectors(text).select(*C.REVIEW_KEY, "vector")
+    vectors = reliable(word_vectors.word_vectors(text, size=100))
+    return word_vectors.mean_vectors(text, vectors, C.REVIEW_KEY, size=100)
 
 
 # -- models ----------------------------------------------------------------------------------
