@@ -68,20 +68,23 @@ def fit_classifier(
     vocab_size: int = C.VOCAB_SIZE,
     max_doc_freq: float = C.MAX_DOC_FREQ,
     featurizer: PipelineModel | None = None,
+    present_only: bool = False,
     **params,
 ) -> TrainedModel:
     """Fit featurisation (unless given) and a classifier on ``train``.
 
     ``train`` holds review-table rows; the featurizer is fitted on these rows
-    only and the featurised rows are cached for the optimiser's passes.
+    only and the featurised rows are cached for the optimiser's passes. With
+    ``present_only`` a class that ``train`` lacks gets probability 0, as it always
+    does from naive Bayes.
     """
     classifier = make_classifier(name, weight_col=weight_col, **params)
     if featurizer is None:
         featurizer = fit_featurizer(train, vocab_size, max_doc_freq)
     featured = featurize_for_fit(featurizer, train, weight_col, name)
     try:
-        if name == NAIVE_BAYES:
-            fitted = _fit_naive_bayes(classifier, featured)
+        if name == NAIVE_BAYES or present_only:
+            fitted = _fit_present(classifier, featured)
         else:
             fitted = [classifier.fit(featured)]
     finally:
@@ -129,10 +132,10 @@ def featurize_for_fit(
 CLASSES_COL = "class_codes"
 
 
-def _fit_naive_bayes(classifier: NaiveBayes, featured: DataFrame) -> list:
+def _fit_present(classifier, featured: DataFrame) -> list:
     """The fitted model, and a stage that adds the codes of its classes.
 
-    Naive Bayes knows only the classes present in the rows, numbered from 0.
+    The model knows only the classes present in the rows, numbered from 0.
     """
     present = sorted(r["label"] for r in featured.select("label").distinct().collect())
     number = F.array_position(F.array(*[F.lit(c) for c in present]), F.col("label")) - 1

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewsense import config as C
 from reviewsense.operators.learned_lexicon import recount
@@ -56,17 +59,34 @@ def ingest_reviews_json(
 
 
 def copy_table(
-    rows: DataFrame, format: str, options: dict[str, str], mode: str = "errorifexists"
+    rows: DataFrame, format: str, options: dict[str, str], key: Sequence[str] = C.REVIEW_KEY
 ) -> DataFrame:
     """Write ``rows`` through any Spark connector and read them back from there.
 
     ``format`` and ``options`` go to the connector as they are (``path`` for file
     formats, ``url`` and ``dbtable`` for JDBC, and so on), for writing and for
-    reading. With ``mode="overwrite"`` a second copy replaces the first.
+    reading. When the target holds rows already, only those whose ``key`` it lacks are
+    added, so copying again leaves one row per key. A stored row that differs from its
+    source is an error: a plain connector cannot replace it, and nothing is deleted.
     """
     spark = rows.sparkSession
-    rows.write.format(format).options(**options).mode(mode).save()
-    return spark.read.format(format).options(**options).load().select(*rows.columns)
+
+    def stored() -> DataFrame:
+        return spark.read.format(format).options(**options).load().select(*rows.columns)
+
+    try:
+        rows.write.format(format).options(**options).mode("errorifexists").save()
+    except AnalysisException as error:
+        if not (error.getCondition() or "").endswith("ALREADY_EXISTS"):
+            raise
+        digest = F.xxhash64(*rows.columns)
+        held = stored().select(*key, digest.alias("held"))
+        changed = rows.select(*key, digest.alias("new")).join(held, list(key)).where("new != held")
+        if not changed.isEmpty():
+            raise ValueError("the target holds other versions of some rows; copy to a new target") from error
+        missing = rows.join(held, list(key), "left_anti").select(*rows.columns)
+        missing.write.format(format).options(**options).mode("append").save()
+    return stored()
 
 
 def upsert_review_updates(

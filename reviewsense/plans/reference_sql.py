@@ -650,3 +650,33 @@ SELECT *, (positive - negative) / reviews AS net_positive,
 FROM months
 """
 )
+
+BUSINESS_COMPLAINTS_SQL = (
+    "WITH stored AS ("
+    + _prepared("reviews")
+    + r"""),
+sizes AS (SELECT business_id, count_if(label = 0) AS n, count_if(label <> 0) AS others FROM stored GROUP BY business_id),
+used AS (
+    SELECT business_id, label, unnest(list_distinct("""
+    + _TOKENS.format(col="body")
+    + r""")) AS word FROM stored
+),
+counts AS (SELECT business_id, word, count_if(label = 0) AS k, count_if(label <> 0) AS ko FROM used GROUP BY ALL),
+cells AS (
+    SELECT c.business_id, word, k, n, sum(k) OVER (PARTITION BY word) - k AS bk, (SELECT sum(n) FROM sizes) - n AS bn,
+           CASE WHEN others > 0 THEN ko / others ELSE 0 END AS share_here
+    FROM counts c JOIN sizes USING (business_id)
+),
+scored AS (
+    SELECT business_id, word, k AS reviews, k / n AS share, CASE WHEN bn > 0 THEN bk / bn ELSE 0 END AS share_elsewhere,
+           2 * (k * ln(k * (n + bn) / (n * (k + bk)))
+                + CASE WHEN n > k THEN (n - k) * ln((n - k) * (n + bn) / (n * (n + bn - k - bk))) ELSE 0 END
+                + CASE WHEN bk > 0 THEN bk * ln(bk * (n + bn) / (bn * (k + bk))) ELSE 0 END
+                + CASE WHEN bn > bk THEN (bn - bk) * ln((bn - bk) * (n + bn) / (bn * (n + bn - k - bk))) ELSE 0 END) AS score
+    FROM cells WHERE k > 0 AND k / n > share_here AND k / n > CASE WHEN bn > 0 THEN bk / bn ELSE 0 END
+)
+SELECT business_id, CAST(rank AS INTEGER) AS rank, word, reviews, share, share_elsewhere, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY round(score, 8) DESC, word) AS rank FROM scored
+) WHERE rank <= 10
+"""
+)

@@ -134,6 +134,7 @@ def train_and_evaluate(
     trained = M.fit_classifier(rows, model_name)
     rows.unpersist()
     result = evaluate(model_name, trained.model, split.test)
+    split.release()
     return publish(spark, result, classes, publish_to, saving)
 
 
@@ -169,6 +170,7 @@ def compare_classifiers(
     with ThreadPoolExecutor(max_workers=len(M.MODEL_NAMES)) as pool:
         results = list(pool.map(run, M.MODEL_NAMES))
     rows.unpersist()
+    split.release()
     return results
 
 
@@ -182,6 +184,7 @@ def grid_search(
         return tuning.grid_search(rows, grid=grid, **kwargs)
     finally:
         rows.unpersist()
+        split.release()
 
 
 def tune_and_evaluate(
@@ -211,6 +214,7 @@ def tune_and_evaluate(
     )
     rows.unpersist()
     result = evaluate(M.LOGISTIC_REGRESSION, trained.model, split.test)
+    split.release()
     return chosen, publish(spark, result, classes, publish_to, saving)
 
 
