@@ -22,6 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewsense.llm import bitmaps
 from reviewsense.llm.common import settle
 from reviewsense.llm.components import connected_components
 from reviewsense.llm.line_dedup import word_hashes
@@ -172,7 +173,9 @@ def family_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
     ``members`` holds ``of_doc, family``. A family's text is dealt to parts of about
     ``FAMILY_BYTES``, and each two parts meet in one group of rows.
     """
-    texts = docs.select("doc_id", "text").join(members, F.col("doc_id").eqNullSafe(F.col("of_doc")))
+    # most documents are in no family: their texts are passed over before the shuffle
+    texts = bitmaps.among(docs.select("doc_id", "text"), F.xxhash64("doc_id"), members.select(F.xxhash64("of_doc")))
+    texts = texts.join(members, F.col("doc_id").eqNullSafe(F.col("of_doc")))
     texts = settle(texts.select("family", F.xxhash64("doc_id").alias("deal"), F.octet_length("text").alias("bytes"), "text"), "minhash-texts")
     parts = texts.groupBy(F.col("family").alias("of")).agg(F.ceil(F.sum("bytes") / FAMILY_BYTES).cast("int").alias("parts"))
     dealt = texts.join(parts, F.col("family") == F.col("of")).withColumn("part", F.pmod("deal", "parts").cast("int"))
