@@ -20,12 +20,15 @@ def labelled_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
-def counted_reviews(raw: DataFrame, classes: DataFrame) -> DataFrame:
-    """``review_id, label, tokens`` and the lexicon counts of distinct reviews whose
-    stars give a label. Words are counted in the row, so no text is shuffled."""
+def counted_reviews(raw: DataFrame, classes: DataFrame, with_tokens: bool = False) -> DataFrame:
+    """``review_id, label`` and the lexicon counts of distinct reviews whose stars give a
+    label; ``with_tokens`` adds the number of ``tokens``. Words are counted in the row, so
+    no text is shuffled."""
     rows = raw.select("review_id", star_label("stars").alias("label"), "stars", "text")
     counted = add_lexicon_counts(rows.where(F.col("label").isNotNull()), classes, text_col="text")
-    return counted.withColumn("tokens", F.size(letter_tokens("text"))).drop("text").distinct()
+    if with_tokens:
+        counted = counted.withColumn("tokens", F.size(letter_tokens("text")))
+    return counted.drop("text").distinct()
 
 
 def class_lexicon_profile(raw: DataFrame, classes: DataFrame) -> DataFrame:
@@ -175,7 +178,7 @@ def lexicon_coverage(raw: DataFrame, classes: DataFrame) -> DataFrame:
     ``hit_share`` = hit_tokens / tokens. A low share means the three counts
     carry little signal for that class.
     """
-    counted = counted_reviews(raw, classes)
+    counted = counted_reviews(raw, classes, with_tokens=True)
     hits = F.col(C.POSITIVE_COUNT) + F.col(C.NEGATIVE_COUNT) + F.col(C.NEUTRAL_COUNT)
     summary = counted.groupBy("label").agg(
         F.count(F.lit(1)).alias("reviews"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewsense import config as C
 from reviewsense.models.store import save_model
 from reviewsense.operators.learned_lexicon import learn_lexicon as learned_words
 from reviewsense.plans import inputs, jobs, scores, studies, training
@@ -44,7 +45,9 @@ def refresh_scores(spark: SparkSession, folder: str) -> DataFrame:
     before, after, location = _stored_tables(spark, folder)
     path = new_work_dir(spark, "scores")
     scores.refresh_scores(spark, before, location, path)
-    return scores.refresh_scores(spark, after, location, path).read().drop("body_digest")
+    return scores.refresh_scores(spark, after, location, path).read().select(
+        *C.REVIEW_KEY, "label", *scores.SCORES, "rescored"
+    )
 
 
 def retrain_and_replace(spark: SparkSession, folder: str) -> DataFrame:
