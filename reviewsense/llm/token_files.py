@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -29,9 +30,9 @@ KNOWN_WORDS = 600_000
 GROUP_BYTES = 1 << 21
 
 
-#: Words of unaccented or precomposed Latin letters, with a full stop or comma.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-PROBES = ("Word", "Größe.", "ÉTÉ,", "a", "thorinthedbleing")
+#: Words of unaccented or precomposed Latin letters, with ASCII signs other than ' behind them.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+PROBES = ("Word", "Größe.", "ÉTÉ,", "a", "thorinthedbleing", "word!!", "ab.%%%", "Été$$$", "x-", "y_`^~", "z&#(*)+/:;<=>?@[\\]{|}\"")
 
 
 def byte_symbols() -> list[str]:
@@ -55,7 +56,8 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {"": b""}
         self.symbols = byte_symbols()
         self.direct = False
@@ -65,7 +67,7 @@ class WordEncoder:
 
     def _piece(self, piece: str) -> bytes:
         if piece not in self.pieces:
-            told = "".join(map(self.symbols.__getitem__, piece.encode()))
+            told = piece if piece.isascii() else "".join(map(self.symbols.__getitem__, piece.encode()))
             self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(told)]).tobytes()
         return self.pieces[piece]
 
@@ -76,15 +78,32 @@ class WordEncoder:
             self._piece(m[1].lower()) + self._piece(m[2]) if m else array("I", next(others).ids).tobytes() for m in plain
         ]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
-        split = [t.split() for t in texts]
-        new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, self.pieces = {}, {"": b""}
-            new = set().union(*split)
-        self.known.update(zip(new, self._ids([w.decode() for w in new])))
-        return [b"".join(map(self.known.__getitem__, w)) for w in split]
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with ``end_id`` behind it, and how many each has.
+
+        Null texts are empty. When the memory is full, only words not met since it was
+        last full are forgotten.
+        """
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        if len(self.known) > KNOWN_WORDS // 2:
+            self.known, self.older, self.pieces = {}, self.known, {"": b""}
+        known, older, used = self.known, self.older, words.dictionary.to_pylist()
+        new = [w for w in used if w not in known]
+        known.update((w, older[w]) for w in new if w in older)
+        new = [w for w in new if w not in older]
+        known.update(zip(new, self._ids(new)))
+        coded = [known[w] for w in used]
+        size = np.array([len(c) // 4 for c in coded], np.int64)
+        ids, place = np.frombuffer(b"".join(coded), "<u4"), words.indices.to_numpy()
+        held = size[place]
+        sums = np.append(0, np.cumsum(held))
+        ends = sums[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        length, every = np.diff(ends), np.arange(sums[-1])
+        tokens = np.full(len(every) + len(texts), end_id, "<u4")
+        source = every + np.repeat((np.cumsum(size) - size)[place] - sums[:-1], held)
+        tokens[every + np.repeat(np.arange(len(texts)), length)] = ids[source]
+        return tokens, length + 1
 
 
 @lru_cache(maxsize=1)
@@ -115,7 +134,7 @@ def write_token_files(docs: DataFrame, model: str, folder: str, end_id: int = 1)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(model), array("I", [end_id]).tobytes()
+        encoder = word_encoder(model)
         part, start, number = TaskContext.get().partitionId(), 0, 0
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root)
@@ -123,8 +142,8 @@ def write_token_files(docs: DataFrame, model: str, folder: str, end_id: int = 1)
 
         def close() -> pa.RecordBatch:
             nonlocal start, number, ids, lengths, held
-            tokens = np.frombuffer(b"".join(held), "<u4")
-            table = pa.table({"doc_id": pa.concat_arrays(ids), "n_tokens": pa.array(lengths, pa.int64())})
+            tokens = np.concatenate(held)
+            table = pa.table({"doc_id": pa.concat_arrays(ids), "n_tokens": pa.array(np.concatenate(lengths))})
             name = f"part-{part:06d}-{number:04d}-{uuid.uuid4().hex[:8]}.wvm"
             with files.open_output_stream(f"{root}/{name}") as out:
                 write_wavelet(out, tokens, table, encoder.bits)
@@ -137,12 +156,11 @@ def write_token_files(docs: DataFrame, model: str, folder: str, end_id: int = 1)
 
         for batch in batches:
             for some in grouped(batch):
-                texts = some.column(1).cast(pa.binary()).to_pylist()
-                coded = [c + end for c in encoder.encode([t or b"" for t in texts])]
+                tokens, length = encoder.encode(some.column(1), end_id)
                 ids.append(some.column(0))
-                lengths += [len(c) // 4 for c in coded]
-                held += coded
-                if sum(map(len, held)) >= 4 * FILE_TOKENS:
+                lengths.append(length)
+                held.append(tokens)
+                if sum(map(len, held)) >= FILE_TOKENS:
                     yield close()
         if held:
             yield close()
