@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,7 +24,10 @@ LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 IDENTIFIER = re.compile(
     r"""(?:(?i:user(?:_?name|_?id)?|login|account|client_?id|access_?key(?:_?id)?))["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,})""", re.ASCII
 )
-ENDPOINT = re.compile(r"(?:[a-z][a-z0-9+.-]{1,19}://[^\s\"'<>]{4,})|(?:\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b)")
+URL = re.compile(r"[a-z][a-z0-9+.-]{1,19}://[^\s\"'<>]{4,}")
+#: A whole run of host characters before a port; the host is its end.
+PORT = re.compile(r"(?<![a-z0-9.-])[a-z0-9.-]++(?=(:[0-9]{2,5})\b)")
+HOST = re.compile(r"\b[a-z0-9-]++(?:\.[a-z0-9-]++)+:")
 
 
 def base_spans(text: str) -> list[Span]:
@@ -38,6 +42,20 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def endpoints(text: str) -> list[tuple[int, int]]:
+    """URLs, and hosts with a port outside them, in time that grows with the text."""
+    found = [m.span() for m in URL.finditer(text)]
+    starts, ends, last = [a for a, _ in found], [0, *(b for _, b in found)], 0
+    for m in PORT.finditer(text):
+        # a host has no two dots in a row, so it starts after the last such pair
+        pair = text.rfind("..", *m.span())
+        host = HOST.search(text, max(last, m.start(), pair + 2 if pair >= 0 else 0), m.end() + 1)
+        if host and ends[bisect(starts, host.start())] <= host.start():
+            last = m.end(1)
+            found.append((host.start(), last))
+    return found
+
+
 def weak_spans(text: str) -> list[Span]:
     """Parts of credentials that also occur in harmless text."""
     found = []
@@ -48,7 +66,7 @@ def weak_spans(text: str) -> list[Span]:
     if ":" in text or "=" in text:
         found += [("identifier", m.start(1), m.end(1), False) for m in IDENTIFIER.finditer(text)]
     if ":" in text:
-        found += [("endpoint", m.start(), m.end(), False) for m in ENDPOINT.finditer(text)]
+        found += [("endpoint", *span, False) for span in endpoints(text)]
     return found
 
 
