@@ -7,6 +7,7 @@ own lowest-ranked pair, wherever it occurs, until no piece has a known pair.
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterator
 
@@ -24,6 +25,8 @@ PIECES = regex.compile(
 )
 #: Words whose counts a task remembers.
 KNOWN_WORDS = 400_000
+#: Bytes of a piece from which merges are looked up by rank instead of in rounds.
+LONG_PIECE = 2_000
 #: Marks a word that cannot be counted apart from its neighbours.
 TOGETHER = -(1 << 50)
 NONE = np.int64(1 << 40)
@@ -43,11 +46,51 @@ class TokenCounter:
         self.made = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         special = [t["content"] for t in parsed["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
+        self.pairs: dict[int, tuple[int, int]] | None = None
         self.first: dict[str, int] = {}
         self.later: dict[str, int] = {}
 
+    def merged_long(self, piece: bytes) -> int:
+        """How many symbols are left of one long piece.
+
+        Rounds over a whole piece would take the square of its length. Here the pairs
+        wait in order of rank, and a merge looks at its two neighbours only.
+        """
+        symbols = self.byte_ids[np.frombuffer(piece, np.uint8)].tolist()
+        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        if self.pairs is None:
+            self.pairs = dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.made[self.ranks].tolist())))
+        pairs, left, end = self.pairs, len(symbols), len(symbols)
+
+        def waiting(i: int) -> tuple[int, int, int] | None:
+            key = symbols[i] << 20 | symbols[after[i]]
+            return (pairs[key][0], i, key) if key in pairs else None
+
+        heap = [w for w in map(waiting, range(end - 1)) if w]
+        heapq.heapify(heap)
+        while heap:
+            _, i, key = heapq.heappop(heap)
+            j = after[i]
+            if j >= end or symbols[i] << 20 | symbols[j] != key:
+                continue
+            symbols[i], symbols[j] = pairs[key][1], -1
+            after[i] = after[j]
+            if after[j] < end:
+                before[after[j]] = i
+            left -= 1
+            for k in (before[i], i):
+                if k >= 0 and after[k] < end and (found := waiting(k)):
+                    heapq.heappush(heap, found)
+        return left
+
     def merged(self, pieces: list[bytes]) -> np.ndarray:
         """How many symbols are left of each piece (none may be empty)."""
+        long = [i for i, p in enumerate(pieces) if len(p) >= LONG_PIECE]
+        if long:
+            short = [p if len(p) < LONG_PIECE else b"a" for p in pieces]
+            left = self.merged(short)
+            left[long] = [self.merged_long(pieces[i]) for i in long]
+            return left
         symbols = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         left = np.array([len(p) for p in pieces], np.int64)
         owner = np.repeat(np.arange(len(pieces)), left)
