@@ -15,6 +15,7 @@ from itertools import zip_longest
 import numpy as np
 import pyarrow as pa
 import regex
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,8 +92,8 @@ def allowed_moves() -> np.ndarray:
 def training_windows(labelled: list[tuple[str, list[Span]]], seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Windows around clues with their tags.
 
-    Half of the phone numbers are shown without their country code or with other
-    signs between the groups, so that the tagger learns more than the patterns.
+    Half of the phone numbers are shown without their plus sign or country code, or
+    with other signs between the groups, so that the tagger learns more than the patterns.
     """
     rng, xs, ys = np.random.default_rng(seed), [], []
     for text, spans in labelled:
@@ -108,7 +109,8 @@ def training_windows(labelled: list[tuple[str, list[Span]]], seed: int = 7) -> t
                         tags[a] -= 1
             if span and span[0] == "phone" and rng.random() < 0.5:
                 a, b = span[1] - left, span[2] - left
-                told = re.sub(r"^\+[0-9]{1,3}[ .-]?(?=.*[0-9]{3})", "", cut[a:b]) if rng.random() < 0.7 else cut[a:b]
+                code = rng.choice([r"\+", r"\+[0-9]{1,3}[ .-]?(?=.*[0-9]{3})", "(?!)"], p=[0.35, 0.35, 0.3])
+                told = re.sub(f"^{code}", "", cut[a:b])
                 told = told.replace("-", str(rng.choice(["-", ".", " ", "/"])))
                 cut = cut[:a] + told + cut[b:]
                 inner = np.full(len(told), 2 * KINDS.index("phone") + 2)
@@ -169,9 +171,15 @@ def tagged_spans(tagger: Tagger, parts: list[str]) -> list[list[tuple[str, int,
         for row, i in enumerate(some):
             x[row, : len(parts[i])] = symbols(parts[i])
         emit, weight = np.zeros((len(some), width, len(tagger.allowed)), np.float32), np.zeros((width, 1), np.float32)
-        for at in range(0, width - WINDOW + 1, STEP):
-            emit[:, at : at + WINDOW] += tagger.scores(x[:, at : at + WINDOW]) * edge
-            weight[at : at + WINDOW] += edge
+        windows = sliding_window_view(x, WINDOW, axis=1)[:, ::STEP]
+        step = max(1, 2 * TOGETHER // len(some))
+        for first in range(0, windows.shape[1], step):
+            part = windows[:, first : first + step]
+            found = tagger.scores(part.reshape(-1, WINDOW)).reshape(*part.shape, -1) * edge
+            for k in range(part.shape[1]):
+                at = (first + k) * STEP
+                emit[:, at : at + WINDOW] += found[:, k]
+                weight[at : at + WINDOW] += edge
         for i, tags in zip(some, tagger.decode(emit / weight, np.array([len(parts[i]) for i in some]))):
             for start in np.flatnonzero(tags % 2 == 1).tolist():
                 end = start + 1

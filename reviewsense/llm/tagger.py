@@ -9,6 +9,8 @@ import numpy as np
 #: Symbols: printable ASCII, line feed, other letters, everything else.
 SYMBOLS = 98
 FORBIDDEN = -1e4
+#: Characters from which a row is decoded in blocks.
+LONG_ROW = 4_096
 
 
 def symbols(text: str) -> np.ndarray:
@@ -131,6 +133,8 @@ class Tagger:
 
     def decode(self, emit: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
         """The best tags of each row of scores, of which ``lengths`` count."""
+        if emit.shape[1] > LONG_ROW:
+            return self.decode_blocks(emit, lengths)
         move = self.weights["move"] + np.where(self.allowed, 0, FORBIDDEN)
         best, came = emit[:, 0], np.zeros(emit.shape, np.int8)
         kept = [best]
@@ -148,3 +152,52 @@ class Tagger:
                 tag = int(came[i, t, tag])
             out.append(tags)
         return out
+
+    def decode_blocks(self, emit: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """:meth:`decode` for very long rows.
+
+        A row is cut into blocks. The best ways through each block, from every tag to
+        every tag, are found for all blocks at once and then joined, so a very long row
+        takes no more steps than a block and a step for each block.
+        """
+        move = self.weights["move"] + np.where(self.allowed, 0, FORBIDDEN)
+        rows, length, tags = emit.shape
+        size = int(length**0.5)
+        blocks = -(-length // size)
+        # characters after the end of a row add nothing and keep the tag
+        inside = np.arange(blocks * size)[None, :] < lengths[:, None]
+        padded = np.zeros((rows, blocks * size, tags))
+        padded[:, :length] = emit
+        padded = np.where(inside[..., None], padded, 0).reshape(-1, size, tags)
+        inside = inside.reshape(-1, size)
+        stay = np.where(np.eye(tags, dtype=bool), 0, 2 * FORBIDDEN)
+        best = np.broadcast_to(stay, (len(padded), tags, tags)) + padded[:, :1]
+        came = np.zeros((size, len(padded), tags, tags), np.int8)
+        for t in range(1, size):
+            ways = best[..., None] + np.where(inside[:, t, None, None], move, stay)[:, None]
+            came[t] = ways.argmax(axis=2)
+            best = ways.max(axis=2) + padded[:, t, None]
+        best = best.reshape(rows, blocks, tags, tags)
+        starts, total = np.zeros((rows, blocks, tags), np.int8), np.zeros((rows, tags))
+        ends = np.zeros((rows, blocks, tags), np.int8)
+        begun = inside.reshape(rows, blocks, size)[:, :, 0]
+        for k in range(blocks):
+            enter = total[:, :, None] + (np.where(begun[:, k, None, None], move, stay) if k else stay)
+            starts[:, k] = enter.argmax(axis=1)
+            through = enter.max(axis=1)[:, :, None] + best[:, k]
+            ends[:, k] = through.argmax(axis=1)
+            total = through.max(axis=1)
+        found = np.zeros((rows, blocks, size), np.int8)
+        tag = total.argmax(axis=1)
+        last, first = np.zeros((2, rows, blocks), np.int64)
+        for k in range(blocks - 1, -1, -1):
+            last[:, k] = tag
+            first[:, k] = ends[np.arange(rows), k, tag]
+            tag = starts[np.arange(rows), k, first[:, k]].astype(np.int64)
+        tag, first, every = last.ravel(), first.ravel(), np.arange(rows * blocks)
+        found = found.reshape(-1, size)
+        for t in range(size - 1, -1, -1):
+            found[:, t] = tag
+            tag = came[t][every, first, tag]
+        found = found.reshape(rows, -1)
+        return [found[i, :n] for i, n in enumerate(lengths.tolist())]
