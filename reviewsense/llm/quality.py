@@ -23,8 +23,9 @@ BOILERPLATE = (
 )
 #: Signs that part the entries of menus and breadcrumb trails.
 MENU_SIGNS = r"[|»›•·>]"
-#: Signs that end or part sentences.
-SENTENCE_SIGNS = r"[.!?…。！？:;,]"
+#: Signs that end or part sentences, in any script: punctuation that is neither a
+#: bracket, dash or quotation mark nor one of the signs listed.
+SENTENCE_SIGNS = r"[\p{Po}&&[^#%&*/@\\'\"·•†‡§¶‰]]"
 
 
 def repeated_words(tokens: Column) -> Column:
