@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewsense.llm import bitmaps
 from reviewsense.llm.common import fresh, let, settle, words
 
 #: Masks for items of at least so many words; 1: the word is read, 0: it may
@@ -107,7 +108,8 @@ def overlaps(
         "benchmark-hits",
     )
     aligned = hits.join(items, "item_id")
-    texts = docs.select(F.col("doc_id").alias("of_doc"), F.col("text"))
+    # few documents have a hit: the other texts are passed over before the shuffle
+    texts = bitmaps.among(docs.select(F.col("doc_id").alias("of_doc"), "text"), F.xxhash64("of_doc"), hits.select(F.xxhash64("doc_id")))
     rows = aligned.join(texts, F.col("doc_id").eqNullSafe(F.col("of_doc")))
 
     def agreeing(w: Column) -> Column:
@@ -132,9 +134,14 @@ def overlaps(
     )
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that share a passage with ``benchmark``."""
-    found = settle(overlaps(docs, benchmark).select("doc_id").distinct(), "benchmark-leaks")
+def clean_documents(docs: DataFrame, benchmark: DataFrame, least_words: int = 8) -> DataFrame:
+    """``docs`` without the documents that share a passage with ``benchmark``.
+
+    Items of fewer than ``least_words`` words are left aside: an answer such as "Yes"
+    stands in many documents that have never seen the benchmark.
+    """
+    telling = benchmark.where(F.size(words(F.col("text"))) >= least_words)
+    found = settle(overlaps(docs, telling).select("doc_id").distinct(), "benchmark-leaks")
     leaked = fresh(docs, "leaked_id")
     return docs.join(
         found.withColumnRenamed("doc_id", leaked), docs["doc_id"].eqNullSafe(F.col(leaked)), "left_anti"

@@ -144,5 +144,24 @@ def test_overlaps_tolerate_exchanged_words(spark, make_docs):
     docs = make_docs(rows)
     got = {(r["doc_id"], r["item_id"]) for r in contamination.overlaps(docs, table).collect()}
     assert got == want
-    clean = contamination.clean_documents(docs.withColumnRenamed("lang", "leaked_id"), table)
+    clean = contamination.clean_documents(docs.withColumnRenamed("lang", "leaked_id"), table, least_words=1)
     assert {r["doc_id"] for r in clean.collect()} == {r[0] for r in rows} - {d for d, _ in want}
+
+
+def test_good_lines_in_other_scripts(make_docs):
+    rng = random.Random(6)
+    hindi = "\n".join(soup(rng, 12, "कखगघचछजझटठ") + "।" for _ in range(12))
+    arabic = "\n".join(soup(rng, 12, "ابتثجحخدذر") + "؟" for _ in range(12))
+    unpunctuated = "\n".join(soup(rng, 12, "कखगघचछजझटठ") + "•" for _ in range(12))
+    found = quality.judged_documents(make_docs([(1, hindi), (2, arabic), (3, unpunctuated)])).collect()
+    assert {r["doc_id"]: r["kept"] for r in found} == {1: True, 2: True, 3: False}
+
+
+def test_short_benchmark_items_do_not_condemn_documents(spark, make_docs):
+    rng = random.Random(7)
+    long = soup(rng, 20)
+    items = spark.createDataFrame([(1, "Yes"), (2, long)], "item_id long, text string")
+    docs = make_docs([(1, "yes it is a clean text"), (2, f"some words {long} and more"), (3, None)])
+    assert {(r["doc_id"], r["item_id"]) for r in contamination.overlaps(docs, items).collect()} == {(1, 1), (2, 2)}
+    assert {r["doc_id"] for r in contamination.clean_documents(docs, items).collect()} == {1, 3}
+    assert {r["doc_id"] for r in contamination.clean_documents(docs, items, least_words=1).collect()} == {3}
