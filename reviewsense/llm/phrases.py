@@ -6,9 +6,10 @@ words that a phrase could span, and each phrase belongs to the chunk that its fi
 word belongs to. The different chunks and how often each occurs form a dictionary;
 phrases are counted in it, once per chunk, times the chunk's frequency.
 
-Counting goes by length. A phrase is frequent only if the two phrases that leave out
-its last or its first word are. These are looked up in a bitmap of fixed size, which
-may let some rare phrases pass but stops no frequent one.
+A phrase is frequent only if all shorter phrases in it are. So words are counted
+first, then pairs of frequent words, then triples of frequent pairs; longer phrases
+must consist of frequent triples. What is frequent is looked up in bitmaps of fixed
+size, which may let some rare phrases pass but stop no frequent one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewsense.llm import bitmaps
 from reviewsense.llm.common import settle
 from reviewsense.llm.line_dedup import word_hashes
 from reviewsense.llm.minhash import mixed
@@ -30,10 +32,8 @@ from reviewsense.llm.token_files import grouped
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: One of this many places begins a chunk.
 CHUNK_WORDS = 16
-#: Bits of the map of frequent phrases, a power of two, and those of one stored block.
-MAP_BITS, BLOCK_BITS = 1 << 26, 1 << 15
 #: Counts that a task gathers before it adds up those of equal phrases.
-COUNTS_AT_ONCE = 1 << 21
+COUNTS_AT_ONCE = 1 << 22
 #: Parts that each language's phrases are ranked in first.
 RANK_PARTS = 64
 
@@ -120,30 +120,15 @@ class Chunks:
         salt = np.array([lang[x] for x in batch.column(0).to_pylist()], np.uint64)
         self.word = mixed(word_hashes(self.raw, self.starts, self.ends) ^ salt[self.row])
 
-    def phrases(self, n: int, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of each phrase of ``n`` words whose shorter phrases are ``frequent``."""
-        at = np.arange(len(self.word))
-        held = self.owned & (at + n <= self.until)
-        if n > 1:
-            known = found_in(frequent, rolled(self.word, n - 1))
-            held &= known & np.roll(known, -1)
-        return at[held], rolled(self.word, n)[held]
-
-
-def found_in(bitmap: np.ndarray, phrase: np.ndarray) -> np.ndarray:
-    bit = phrase & np.uint64(MAP_BITS - 1)
-    return bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
-
-
-def bitmap_of(phrases: DataFrame) -> np.ndarray:
-    """The map of frequent phrases with a bit set for each ``phrase``."""
-    bit = F.col("phrase").bitwiseAND(MAP_BITS - 1)
-    blocks = phrases.select(F.floor(bit / BLOCK_BITS).alias("block"), (bit % BLOCK_BITS).alias("bit"))
-    bitmap = np.zeros(MAP_BITS // 8, np.uint8)
-    for block, bits in blocks.groupBy("block").agg(F.bitmap_construct_agg("bit")).collect():
-        at = block * BLOCK_BITS // 8
-        bitmap[at : at + len(bits)] = np.frombuffer(bytes(bits), np.uint8)
-    return bitmap
+    def phrases(self, n: int, parts: int, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Number of the first word and hash of each phrase of ``n`` words in which
+        all phrases of ``parts`` words are ``frequent``."""
+        held = self.owned & (np.arange(len(self.word)) + n <= self.until)
+        if frequent is not None:
+            known = bitmaps.holds(frequent, rolled(self.word, parts))
+            for j in range(n - parts + 1):
+                held &= np.roll(known, -j)
+        return np.flatnonzero(held), rolled(self.word, n)[held]
 
 
 def added(phrase: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -154,15 +139,16 @@ def added(phrase: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np
     return found, total
 
 
-def frequent_hashes(dictionary: DataFrame, n: int, shorter: np.ndarray | None, least: int) -> DataFrame:
-    """``phrase``: hashes of the phrases of ``n`` words that occur ``least`` times or more."""
+def frequent_map(dictionary: DataFrame, n: int, shorter: np.ndarray | None, least: int) -> np.ndarray:
+    """Bitmap of the phrases of ``n`` words that occur ``least`` times or more, among
+    those in which all phrases of a word less are in the bitmap ``shorter``."""
     known = dictionary.sparkSession.sparkContext.broadcast(shorter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrase, count, held = [], [], 0
         for batch in batches:
             words = Chunks(batch)
-            at, found = words.phrases(n, known.value)
+            at, found = words.phrases(n, n - 1, known.value)
             phrase.append(found)
             count.append(words.n[words.row[at]])
             held += len(at)
@@ -177,33 +163,34 @@ def frequent_hashes(dictionary: DataFrame, n: int, shorter: np.ndarray | None, l
             yield pa.record_batch([pa.array(some.view(np.int64)), pa.array(total)], ["phrase", "n"])
 
     counted = dictionary.mapInArrow(run, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= least).select("phrase")
+    return bitmaps.collected(counted.where(F.col("n") >= least).select("phrase"))
+
+
+def totals(counts: pa.Table) -> pa.Table:
+    """``counts`` with one row for each phrase."""
+    added = counts.group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
+    return added.select(["lang", "phrase", "words", "n_sum"]).rename_columns(["lang", "phrase", "words", "n"])
 
 
 def frequent_phrases(dictionary: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang, phrase, words, f``: every phrase of up to ``longest`` words that
     occurs ``least`` times or more in its language, and how often it does."""
-    maps = [None]
-    for n in range(1, longest + 1):
-        maps.append(bitmap_of(frequent_hashes(dictionary, n, maps[-1], least)))
+    maps: list[np.ndarray | None] = [None]
+    for n in range(1, min(3, longest) + 1):
+        maps.append(frequent_map(dictionary, n, maps[-1], least))
     known = dictionary.sparkSession.sparkContext.broadcast(maps)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Chunks(batch)
             for n in range(1, longest + 1):
-                at, found = words.phrases(n, known.value[n - 1])
-                at = at[found_in(known.value[n], found)]
-                text = slices(words.raw, words.starts[at], words.ends[at + n - 1])
-                table = pa.table(
-                    [batch.column(0).take(pa.array(words.row[at])), text, pa.array(words.n[words.row[at]])], ["lang", "phrase", "n"]
-                )
-                counted = table.group_by(["lang", "phrase"]).aggregate([("n", "sum")])
-                counted = counted.select(["lang", "phrase", "n_sum"]).append_column("words", pa.array(np.full(len(counted), n)))
-                yield from counted.rename_columns(["lang", "phrase", "n", "words"]).to_batches()
-
-    # counted again by text, as two phrases may have one hash
-    counted = dictionary.mapInArrow(run, "lang string, phrase string, n long, words long")
+                parts = min(n, 3)
+                at, _ = words.phrases(n, parts, known.value[parts])
+                text, row = slices(words.raw, words.starts[at], words.ends[at + n - 1]), words.row[at]
+                columns = [batch.column(0).take(pa.array(row)), text, pa.array(np.full(len(at), n)), pa.array(words.n[row])]
+                yield from totals(pa.table(columns, ["lang", "phrase", "words", "n"])).to_batches()
+
+    counted = dictionary.mapInArrow(run, "lang string, phrase string, words long, n long")
     total = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f"))
     return total.where(F.col("f") >= least)
 
