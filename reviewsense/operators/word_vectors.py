@@ -64,16 +64,25 @@ def word_vectors(
     totals = pairs.groupBy("term").agg(F.sum("n").alias("total"))
     everything = F.broadcast(totals.agg(F.sum("total").alias("everything")))
     others = totals.select(F.col("term").alias("other"), F.col("total").alias("other_total"))
-    ratio = F.col("n") * F.col("everything") / (F.col("total") * F.col("other_total"))
+    # products of such counts can pass 64 bits
+    ratio = F.col("n").cast("double") * F.col("everything") / (F.col("total").cast("double") * F.col("other_total"))
     # meeting a few times may be chance, so rare pairs count for less
     weight = F.round(F.greatest(F.log(ratio), F.lit(0.0)) * F.col("n") / (F.col("n") + DOUBT) * 1024).cast("long")
     weighted = pairs.join(totals, "term").join(others, "other").crossJoin(everything)
     own = docs.select(F.explode(terms_col).alias("term")).distinct().join(totals, "term", "left")
     own = own.select("term", F.coalesce("total", F.lit(0)).alias("total"), F.xxhash64("term", F.lit(seed)).alias("seed"), F.lit(1).cast("long").alias("weight"))
     rows = weighted.select("term", "total", F.xxhash64("other", F.lit(seed)).alias("seed"), weight.alias("weight")).unionByName(own)
+    return summed_directions(rows, size)
+
+
+def summed_directions(rows: DataFrame, size: int) -> DataFrame:
+    """``term, total, vector``: each word's weighted directions added up, scaled to length ``UNIT``.
+
+    ``rows`` holds ``term, total, seed, weight``, with one ``total`` for each word.
+    """
 
     def finished(term: str, total: int, vector: np.ndarray) -> pa.RecordBatch:
-        length = np.sqrt((vector.astype(np.float64) ** 2).sum())
+        length = max(np.sqrt((vector.astype(np.float64) ** 2).sum()), 1.0)
         scaled = np.rint(vector * (UNIT / length)).astype(np.int64)
         return pa.record_batch([pa.array([term]), pa.array([total]), pa.array([scaled])], ["term", "total", "vector"])
 
@@ -96,7 +105,9 @@ def word_vectors(
         if held:
             yield finished(*held)
 
-    placed = rows.repartition("term").sortWithinPartitions("term")
+    # By both columns: rows already placed by word alone would stay where they are, and
+    # those of two joined tables may then lie apart.
+    placed = rows.repartition("term", "total").sortWithinPartitions("term")
     return placed.mapInArrow(run, "term string, total long, vector array<long>")
 
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewsense.operators import word_vectors as W
 
@@ -34,3 +35,26 @@ def test_means_follow_from_word_vectors(spark, monkeypatch, common):
         assert got[i] == pytest.approx(want, abs=1e-12)
     base = 200
     assert got[base + 3] == got[base + 4]  # the same words in another order, bit for bit
+
+
+def test_a_word_whose_rows_come_from_two_tables_gets_one_vector(spark):
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    number = F.col("id")
+    words = [F.concat(F.lit("w"), number % 500).alias("term"), F.lit(9).cast("long").alias("total"), F.xxhash64(number).alias("seed")]
+    many = spark.range(50_000).select(*words, F.lit(3).cast("long").alias("weight"))
+    few = spark.range(500).select(*words, F.lit(1).cast("long").alias("weight"))
+    # both tables already lie by word, the large one in more partitions than the small one
+    rows = many.repartition("term").unionByName(few.repartition("term"))
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        terms = [r["term"] for r in W.summed_directions(rows, 70).select("term").collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(terms) == len(set(terms)) == 500
