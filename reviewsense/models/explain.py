@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, IDFModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewsense import config as C
@@ -34,7 +34,7 @@ def feature_weights(
     """
     labels = sorted(labels)
     terms = _stage(model, CountVectorizerModel).vocabulary
-    idf = _stage(model, IDFModel).idf.toArray()
+    idf = _stage(model, ElementwiseProduct).getScalingVec().toArray()
     coefficients = _stage(model, LogisticRegressionModel).coefficientMatrix.toArray()
     scale = np.append(idf, np.ones(len(C.COUNT_COLUMNS)))
     weights = coefficients[[int(label) for label in labels]] * scale
