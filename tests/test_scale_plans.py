@@ -94,3 +94,8 @@ def test_copy_through_another_format(spark, odd):
     merged = queries.upsert_review_updates(spark, odd)
     copied = queries.copy_review_table(spark, odd)
     assert copied.dtypes == merged.dtypes and rows(copied) == rows(merged)
+
+
+def test_balancing_shuffles_the_texts_once(spark, sf0001):
+    plan = queries.balance_classes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "Exchange" not in plan
