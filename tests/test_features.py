@@ -98,3 +98,14 @@ def test_reference_stop_list_is_spark_default(spark):
     from reviewsense.plans.reference_sql import ENGLISH_STOP_WORDS
 
     assert ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
+
+
+def test_runs_of_one_token_are_the_tokens(spark):
+    from pyspark.ml.feature import NGram
+
+    docs = spark.createDataFrame([("a b  c the a",), ("",), (None,), ("  ",)], "body string")
+    found = features.text_features(docs)
+    assert not any(isinstance(stage, NGram) for stage in features.text_stages(1))
+    for r in NGram(n=1, inputCol="filtered", outputCol="joined").transform(found).collect():
+        assert r["ngrams"] == r["joined"]
+    assert [r["ngrams"] for r in features.text_features(docs, n=2).limit(1).collect()] == [["b ", " c"]]

@@ -99,3 +99,13 @@ def test_copy_through_another_format(spark, odd):
 def test_balancing_shuffles_the_texts_once(spark, sf0001):
     plan = queries.balance_classes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Union" in plan and "Exchange" not in plan
+
+
+def test_training_features_are_not_cached_beside_the_learner_s_copy(spark, sf0001):
+    from reviewsense.models import classifiers, featurizer
+
+    split = training.keyed_split(inputs.review_table(spark, sf0001))
+    featured = classifiers.featurize_for_fit(featurizer.fit_featurizer(split.train, 50), split.train)
+    for held in (split.marked, featured):
+        assert not held.storageLevel.useMemory and not held.storageLevel.useDisk
+    assert featured.count() == split.train.count()
