@@ -101,3 +101,9 @@ def test_inline_and_join_counts_agree_on_sample_reviews(spark, sf001):
     joined = add_lexicon_counts(reviews, classes, text_col="text", method="join", key=["review_id"]).select(*cols)
     assert inline.exceptAll(joined).count() == 0
     assert joined.exceptAll(inline).count() == 0
+
+
+def test_words_are_counted_in_batches_of_texts(spark):
+    bodies = spark.createDataFrame([(1, "good")], "id bigint, body string")
+    plan = add_lexicon_counts(bodies, lexicon_classes(_lexicon(spark)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "lambdafunction" not in plan

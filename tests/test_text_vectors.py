@@ -1,5 +1,6 @@
 """Training texts are counted and weighed in batches as the model's own stages do it (texts made up for the test)."""
 
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -37,3 +38,9 @@ def test_vectors_are_those_of_the_stages(spark, n):
     got = {r["id"]: r[FEATURES_COL] for r in featurized(featurizer, rows).collect()}
     assert got == want and len(got) == len(TEXTS) * 3
     assert featurized(featurizer, rows.where(F.lit(False))).count() == 0
+
+
+def test_terms_of_many_texts_are_found_together():
+    rows, terms = text_vectors.text_terms(pa.array(["good  food ", " ", "", "a\tb"]), frozenset())
+    assert rows.tolist() == [0, 0, 0, 2, 3, 3]
+    assert terms.to_pylist() == ["good", "", "food", "", "a", "b"]
