@@ -48,6 +48,13 @@ def test_files_give_the_tokenizers_ids(spark, make_docs, scratch, rows, monkeypa
     assert token_files.read_token_files(none).count() == 0
 
 
+def test_ids_are_held_in_the_narrowest_type():
+    encoder = token_files.WordEncoder(model("word_bpe_49k.json"))
+    tokens, lengths = encoder.encode(pa.array(["One two", None]), 1)
+    assert encoder.bits == 16 and tokens.itemsize == 2
+    assert lengths.sum() == len(tokens) and tokens[-1] == 1
+
+
 def test_wavelet_queries_match_the_tokens(monkeypatch):
     monkeypatch.setattr(wavelet, "BLOCK", 64)
     rng = np.random.default_rng(3)
